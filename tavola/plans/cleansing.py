@@ -127,3 +127,85 @@ def delivery_feed_validation(runner_orders: DataFrame) -> DataFrame:
             F.count_if(reads).alias("ok_count"),
         )
     )
+
+
+# Reference SQL (DuckDB) stating what the cleansing returns, over views named after the feeds.
+CLEAN_LINES_SQL = """
+SELECT order_id, customer_id, pizza_id,
+       CASE WHEN exclusions IN ('null', '') THEN NULL ELSE exclusions END AS exclusions,
+       CASE WHEN extras IN ('null', '') THEN NULL ELSE extras END AS extras,
+       order_time
+FROM customer_orders
+"""
+
+DELIVERY_TEXT_SQL = """
+SELECT order_id, runner_id,
+       CASE WHEN pickup_time = 'null' THEN NULL ELSE pickup_time END AS pickup_time,
+       CASE WHEN distance = 'null' THEN NULL
+            WHEN distance LIKE '%km' THEN trim(distance, 'km') ELSE distance END AS distance,
+       CASE WHEN duration = 'null' THEN NULL
+            WHEN duration LIKE '%mins' THEN trim(duration, 'mins')
+            WHEN duration LIKE '%minute' THEN trim(duration, 'minute')
+            WHEN duration LIKE '%minutes' THEN trim(duration, 'minutes') ELSE duration END AS duration,
+       CASE WHEN cancellation IN ('null', '') THEN NULL ELSE cancellation END AS cancellation
+FROM runner_orders
+"""
+
+DELIVERY_TYPES_SQL = f"""
+SELECT order_id, runner_id,
+       CASE WHEN regexp_full_match(trim(pickup_time), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_cast(trim(pickup_time) AS TIMESTAMP) END AS pickup_time,
+       CASE WHEN regexp_full_match(trim(distance), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+            THEN try_cast(trim(distance) AS DOUBLE) END AS distance,
+       CASE WHEN regexp_full_match(trim(duration), '[+-]?[0-9]+')
+            THEN try_cast(trim(duration) AS INTEGER) END AS duration,
+       cancellation
+FROM ({DELIVERY_TEXT_SQL}) t
+"""
+
+DELIVERIES_SQL = f"SELECT DISTINCT * FROM ({DELIVERY_TYPES_SQL}) d"
+
+# Common table expressions for queries over cleaned lines and deliveries.
+LINES_CTE = f"lines AS ({CLEAN_LINES_SQL})"
+DELIVERIES_CTE = f"deliveries AS ({DELIVERIES_SQL})"
+
+DELIVERY_QUARANTINE_SQL = f"""
+WITH raw AS (SELECT row_number() OVER () AS rid, * FROM runner_orders),
+text AS (SELECT rid, order_id,
+       CASE WHEN pickup_time = 'null' THEN NULL ELSE pickup_time END AS pickup_time,
+       CASE WHEN distance = 'null' THEN NULL
+            WHEN distance LIKE '%km' THEN trim(distance, 'km') ELSE distance END AS distance,
+       CASE WHEN duration = 'null' THEN NULL
+            WHEN duration LIKE '%mins' THEN trim(duration, 'mins')
+            WHEN duration LIKE '%minute' THEN trim(duration, 'minute')
+            WHEN duration LIKE '%minutes' THEN trim(duration, 'minutes') ELSE duration END AS duration
+       FROM raw)
+SELECT t.order_id, 'pickup_time' AS column_name, r.pickup_time AS raw_value FROM text t JOIN raw r USING (rid)
+WHERE t.pickup_time IS NOT NULL AND NOT coalesce(regexp_full_match(trim(t.pickup_time),
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      AND try_cast(trim(t.pickup_time) AS TIMESTAMP) IS NOT NULL, false)
+UNION ALL
+SELECT t.order_id, 'distance', r.distance FROM text t JOIN raw r USING (rid)
+WHERE t.distance IS NOT NULL AND NOT regexp_full_match(trim(t.distance), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+UNION ALL
+SELECT t.order_id, 'duration', r.duration FROM text t JOIN raw r USING (rid)
+WHERE t.duration IS NOT NULL AND NOT coalesce(regexp_full_match(trim(t.duration), '[+-]?[0-9]+')
+      AND try_cast(trim(t.duration) AS INTEGER) IS NOT NULL, false)
+"""
+
+DELIVERY_FEED_VALIDATION_SQL = f"""
+WITH q AS ({DELIVERY_QUARANTINE_SQL}),
+bad AS (SELECT column_name, count(*) AS n FROM q GROUP BY column_name),
+cols AS (
+  SELECT 'pickup_time' AS column_name, count(*) FILTER (WHERE pickup_time IS NULL) AS null_count,
+         count(*) FILTER (WHERE pickup_time = 'null') AS sentinel_count, count(*) AS total FROM runner_orders
+  UNION ALL
+  SELECT 'distance', count(*) FILTER (WHERE distance IS NULL), count(*) FILTER (WHERE distance = 'null'), count(*)
+  FROM runner_orders
+  UNION ALL
+  SELECT 'duration', count(*) FILTER (WHERE duration IS NULL), count(*) FILTER (WHERE duration = 'null'), count(*)
+  FROM runner_orders)
+SELECT c.column_name, c.null_count, c.sentinel_count, coalesce(b.n, 0) AS bad_count,
+       c.total - c.null_count - c.sentinel_count - coalesce(b.n, 0) AS ok_count
+FROM cols c LEFT JOIN bad b USING (column_name)
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.calendar import MICROS_PER_MINUTE, elapsed_micros, week_of_month, weeks_since
-from tavola.plans.orders import delivered, delivered_pairs
+from tavola.plans.cleansing import DELIVERIES_CTE, LINES_CTE
+from tavola.plans.orders import WITH_PAIRS, delivered, delivered_pairs
 
 SIGNUP_ANCHOR = "2021-01-01"
 
@@ -152,3 +153,80 @@ def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = 10_000) ->
         F.percentile_approx("duration", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("duration", 0.9, accuracy).cast("int").alias("p90"),
     )
+
+
+# Reference SQL (DuckDB) for courier performance, over views named after the feeds.
+ALL_PAIRS_CTE = "allpairs AS (SELECT l.*, d.runner_id, d.pickup_time, d.distance, d.duration, d.cancellation "\
+                "FROM lines l JOIN deliveries d ON l.order_id = d.order_id)"
+MICROS_SQL = "date_diff('microsecond', {start}, {end})"
+
+DELIVERY_SIGNUPS_BY_WEEK_SQL = """
+SELECT CAST(CAST(floor((day(registration_date) - 1) / 7) + 1 AS BIGINT) AS VARCHAR) AS signup_week,
+       count(runner_id) AS no_of_runner_signups
+FROM runners GROUP BY 1
+"""
+DELIVERY_SIGNUPS_BY_ANCHORED_WEEK_SQL = """
+SELECT CAST(floor(date_diff('day', DATE '2021-01-01', registration_date) / 7) + 1 AS BIGINT) AS signup_week,
+       count(runner_id) AS no_of_runner_signups
+FROM runners GROUP BY 1
+"""
+DELIVERY_AVG_PICKUP_MINUTES_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {ALL_PAIRS_CTE}
+SELECT runner_id, avg({MICROS_SQL.format(start='order_time', end='pickup_time')}) / 60000000.0 AS avg_time_to_arrive
+FROM allpairs GROUP BY runner_id
+"""
+DELIVERY_AVG_PICKUP_MINUTES_PER_ORDER_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE},
+starts AS (SELECT order_id, min(order_time) AS order_time FROM lines GROUP BY order_id),
+pickups AS (SELECT DISTINCT order_id, runner_id, pickup_time FROM deliveries WHERE pickup_time IS NOT NULL)
+SELECT p.runner_id, avg({MICROS_SQL.format(start='s.order_time', end='p.pickup_time')}) / 60000000.0
+       AS avg_time_to_arrive
+FROM pickups p JOIN starts s ON p.order_id = s.order_id WHERE s.order_time IS NOT NULL GROUP BY p.runner_id
+"""
+DELIVERY_PREP_TIME_BY_SIZE_SQL = f"""
+{WITH_PAIRS},
+per_order AS (SELECT order_id, pickup_time, order_time, count(pizza_id) AS no_of_pizzas
+              FROM pairs GROUP BY order_id, pickup_time, order_time)
+SELECT no_of_pizzas, avg({MICROS_SQL.format(start='order_time', end='pickup_time')}) / 60000000.0 AS avg_prep_minutes
+FROM per_order GROUP BY no_of_pizzas
+"""
+DELIVERY_AVG_DISTANCE_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {ALL_PAIRS_CTE}
+SELECT customer_id, avg(distance) AS avg_distance FROM allpairs GROUP BY customer_id
+"""
+DELIVERY_AVG_DISTANCE_PER_ORDER_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE}
+SELECT c.customer_id, avg(d.distance) AS avg_distance
+FROM (SELECT DISTINCT order_id, distance FROM deliveries WHERE distance IS NOT NULL) d
+JOIN (SELECT DISTINCT order_id, customer_id FROM lines) c ON d.order_id = c.order_id
+GROUP BY c.customer_id
+"""
+DELIVERY_DURATION_RANGE_SQL = f"""
+WITH {DELIVERIES_CTE} SELECT CAST(max(duration) - min(duration) AS INTEGER) AS delivery_time_diff FROM deliveries
+"""
+DELIVERY_SPEED_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {ALL_PAIRS_CTE}
+SELECT runner_id, order_id,
+       CASE WHEN sum(duration) <> 0 THEN sum(distance * 60) / sum(duration) END AS avg_speed
+FROM allpairs WHERE distance IS NOT NULL GROUP BY runner_id, order_id
+"""
+DELIVERY_SUCCESS_RATE_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT runner_id,
+       CASE WHEN count(order_id) > 0
+            THEN CAST((100 * count(*) FILTER (WHERE cancellation IS NULL)) // count(order_id) AS BIGINT) END
+       AS success_pct
+FROM deliveries GROUP BY runner_id
+"""
+DELIVERY_SUCCESS_RATE_EXACT_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT runner_id,
+       CASE WHEN count(order_id) > 0
+            THEN 100.0 * count(*) FILTER (WHERE cancellation IS NULL) / count(order_id) END AS success_pct
+FROM deliveries GROUP BY runner_id
+"""
+CANCELLATION_REASONS_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT lower(trim(cancellation)) AS reason, count(DISTINCT order_id) AS orders
+FROM deliveries WHERE cancellation IS NOT NULL GROUP BY 1
+"""

@@ -26,6 +26,7 @@ from tavola.operators.lists import (
     names_in_order,
     one_name_per_id,
 )
+from tavola.plans.cleansing import DELIVERIES_CTE, LINES_CTE
 from tavola.plans.orders import delivered_pairs
 
 COMBO = ["pizza_id", "exclusions", "extras"]
@@ -234,3 +235,129 @@ def order_reference_check(lines: DataFrame, pizza_names: DataFrame, pizza_toppin
 def extras_fee_items(extras) -> F.Column:
     """Number of non-empty elements in an extras list (0 for none)."""
     return F.coalesce(F.size(list_elements(extras)), F.lit(0))
+
+
+# Reference SQL (DuckDB) for the ingredient answers, over views named after the feeds.
+INT_SQL = "CASE WHEN regexp_full_match(trim({e}), '[+-]?[0-9]+') THEN try_cast(trim({e}) AS {t}) END"
+ONE_NAME_CTES = (
+    "tnames AS (SELECT topping_id, min(topping_name) AS topping_name FROM pizza_toppings "
+    "WHERE topping_id IS NOT NULL GROUP BY topping_id), "
+    "pnames AS (SELECT pizza_id, min(pizza_name) AS pizza_name FROM pizza_names "
+    "WHERE pizza_id IS NOT NULL GROUP BY pizza_id)"
+)
+
+INGREDIENT_RECIPES_SQL = f"""
+WITH items AS (SELECT pizza_id, {INT_SQL.format(e='e', t='INTEGER')} AS topping_id
+               FROM (SELECT pizza_id, unnest(string_split(toppings, ',')) AS e FROM pizza_recipes))
+SELECT n.pizza_name, t.topping_name FROM items i
+JOIN pizza_names n ON i.pizza_id = n.pizza_id JOIN pizza_toppings t ON i.topping_id = t.topping_id
+"""
+
+
+def _ranking_sql(column: str, count_name: str, limit: str = "") -> str:
+    return f"""
+WITH {LINES_CTE},
+items AS (SELECT {INT_SQL.format(e='e', t='INTEGER')} AS topping_id
+          FROM (SELECT unnest(string_split({column}, ',')) AS e FROM lines WHERE {column} IS NOT NULL))
+SELECT t.topping_id, t.topping_name, count(*) AS {count_name}
+FROM items i JOIN (SELECT DISTINCT topping_id, topping_name FROM pizza_toppings) t ON i.topping_id = t.topping_id
+GROUP BY t.topping_id, t.topping_name ORDER BY {count_name} DESC, t.topping_id {limit}
+"""
+
+
+INGREDIENT_EXTRAS_RANKING_SQL = _ranking_sql("extras", "no_of_times_ordered")
+INGREDIENT_EXCLUSIONS_RANKING_SQL = _ranking_sql("exclusions", "no_of_times_excluded")
+INGREDIENT_TOP_EXTRA_SQL = _ranking_sql("extras", "no_of_times_ordered", "LIMIT 1")
+INGREDIENT_TOP_EXCLUSION_SQL = _ranking_sql("exclusions", "no_of_times_excluded", "LIMIT 1")
+
+
+def _named_list_sql(column: str) -> str:
+    return f"""
+SELECT rid, string_agg(n.topping_name, ', ' ORDER BY pos) AS names
+FROM (SELECT rid, unnest(string_split({column}, ',')) AS e,
+             generate_subscripts(string_split({column}, ','), 1) AS pos FROM numbered) x
+JOIN tnames n ON n.topping_id = {INT_SQL.format(e='x.e', t='INTEGER')}
+GROUP BY rid
+"""
+
+
+INGREDIENT_LINE_LABELS_SQL = f"""
+WITH {LINES_CTE}, {ONE_NAME_CTES},
+numbered AS (SELECT row_number() OVER () AS rid, * FROM lines),
+ex AS ({_named_list_sql('exclusions')}),
+xt AS ({_named_list_sql('extras')})
+SELECT l.order_id,
+       coalesce(p.pizza_name, '') || coalesce(' - Exclude ' || ex.names, '') || coalesce(' - Extra ' || xt.names, '')
+       AS order_item
+FROM numbered l LEFT JOIN pnames p ON l.pizza_id = p.pizza_id
+LEFT JOIN ex ON ex.rid = l.rid LEFT JOIN xt ON xt.rid = l.rid
+"""
+
+LINE_FIRST_TWO_CHANGES_SQL = f"""
+WITH {LINES_CTE}, {ONE_NAME_CTES}
+SELECT l.order_id, l.pizza_id, a.topping_name AS exclusion_1, b.topping_name AS exclusion_2,
+       c.topping_name AS extra_1, d.topping_name AS extra_2
+FROM lines l
+LEFT JOIN tnames a ON a.topping_id = {INT_SQL.format(e="split_part(l.exclusions, ',', 1)", t='INTEGER')}
+LEFT JOIN tnames b ON b.topping_id = {INT_SQL.format(e="split_part(l.exclusions, ',', 2)", t='INTEGER')}
+LEFT JOIN tnames c ON c.topping_id = {INT_SQL.format(e="split_part(l.extras, ',', 1)", t='INTEGER')}
+LEFT JOIN tnames d ON d.topping_id = {INT_SQL.format(e="split_part(l.extras, ',', 2)", t='INTEGER')}
+"""
+
+# Used toppings per numbered row: recipe ids not excluded, then every extra id; unknown ids dropped.
+USED_TOPPINGS_CTES = f"""
+recipes AS (SELECT pizza_id, min(toppings) AS toppings FROM pizza_recipes WHERE pizza_id IS NOT NULL GROUP BY pizza_id),
+rec AS (SELECT n.rid, {INT_SQL.format(e='e', t='INTEGER')} AS id
+        FROM (SELECT n.rid, unnest(string_split(r.toppings, ',')) AS e FROM numbered n
+              JOIN recipes r ON n.pizza_id = r.pizza_id) n),
+exc AS (SELECT rid, {INT_SQL.format(e='e', t='INTEGER')} AS id
+        FROM (SELECT rid, unnest(string_split(exclusions, ',')) AS e FROM numbered)),
+ext AS (SELECT rid, {INT_SQL.format(e='e', t='INTEGER')} AS id
+        FROM (SELECT rid, unnest(string_split(extras, ',')) AS e FROM numbered)),
+used AS (SELECT rid, id FROM rec r WHERE NOT EXISTS (SELECT 1 FROM exc x WHERE x.rid = r.rid AND x.id = r.id)
+         UNION ALL SELECT rid, id FROM ext),
+named AS (SELECT u.rid, t.topping_name FROM used u JOIN tnames t ON u.id = t.topping_id)
+"""
+
+INGREDIENT_LINE_LISTS_SQL = f"""
+WITH {LINES_CTE}, {ONE_NAME_CTES},
+numbered AS (SELECT row_number() OVER () AS rid, * FROM lines),
+{USED_TOPPINGS_CTES},
+counted AS (SELECT rid, topping_name, count(*) AS n FROM named GROUP BY rid, topping_name),
+listed AS (SELECT rid, string_agg(CASE WHEN n >= 2 THEN n || 'x' || topping_name ELSE topping_name END, ', '
+                                  ORDER BY lower(topping_name), topping_name) AS items
+           FROM counted GROUP BY rid)
+SELECT l.order_id, coalesce(p.pizza_name, '') || ': ' || coalesce(s.items, '') AS ingredient_list
+FROM numbered l LEFT JOIN pnames p ON l.pizza_id = p.pizza_id LEFT JOIN listed s ON s.rid = l.rid
+"""
+
+INGREDIENT_USAGE_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {ONE_NAME_CTES},
+numbered AS (SELECT row_number() OVER () AS rid, l.* FROM lines l JOIN deliveries d ON l.order_id = d.order_id
+             WHERE d.cancellation IS NULL),
+{USED_TOPPINGS_CTES}
+SELECT topping_name, count(*) AS quantity FROM named GROUP BY topping_name ORDER BY quantity DESC, topping_name
+"""
+
+MONTHLY_TOPPING_USAGE_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {ONE_NAME_CTES},
+numbered AS (SELECT row_number() OVER () AS rid, l.* FROM lines l JOIN deliveries d ON l.order_id = d.order_id
+             WHERE d.cancellation IS NULL AND l.order_time IS NOT NULL),
+{USED_TOPPINGS_CTES}
+SELECT CAST(date_trunc('month', l.order_time) AS DATE) AS order_month, n.topping_name, count(*) AS quantity
+FROM named n JOIN numbered l ON n.rid = l.rid GROUP BY 1, 2
+"""
+
+ORDER_REFERENCE_CHECK_SQL = f"""
+WITH {LINES_CTE},
+elements AS (SELECT 'exclusion' AS kind, unnest(string_split(exclusions, ',')) AS e FROM lines
+             UNION ALL SELECT 'extra', unnest(string_split(extras, ',')) FROM lines),
+parsed AS (SELECT kind, {INT_SQL.format(e='e', t='BIGINT')} AS ref_id FROM elements)
+SELECT 'pizza_id' AS problem, CAST(pizza_id AS BIGINT) AS ref_id, count(*) AS occurrences FROM lines
+WHERE pizza_id IS NOT NULL AND pizza_id NOT IN (SELECT pizza_id FROM pizza_names WHERE pizza_id IS NOT NULL)
+GROUP BY pizza_id
+UNION ALL
+SELECT CASE WHEN ref_id IS NULL THEN 'unreadable' ELSE kind END, ref_id, count(*) FROM parsed
+WHERE ref_id IS NULL OR ref_id NOT IN (SELECT topping_id FROM pizza_toppings WHERE topping_id IS NOT NULL)
+GROUP BY 1, 2
+"""

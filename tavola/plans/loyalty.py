@@ -320,3 +320,132 @@ def approx_heavy_cards(purchases: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(F.count("*").alias("purchases_estimate"))
         .where(F.col("purchases_estimate") >= total * F.lit(share))
     )
+
+
+# Reference SQL (DuckDB) for the loyalty answers, over views named after the feeds.
+PRICED_CTE = "priced AS (SELECT p.customer_id, p.order_date, p.product_id, m.product_name, m.price "\
+             "FROM purchases p JOIN menu m ON p.product_id = m.product_id)"
+ENROLMENTS_CTE = "enrolled AS (SELECT DISTINCT customer_id, join_date FROM members "\
+                 "WHERE customer_id IS NOT NULL AND join_date IS NOT NULL)"
+
+CUSTOMER_SPEND_SQL = f"WITH {PRICED_CTE} SELECT customer_id, sum(price) AS total_spent FROM priced GROUP BY customer_id"
+
+VISIT_DAYS_SQL = "SELECT customer_id, count(DISTINCT order_date) AS visit_count FROM purchases GROUP BY customer_id"
+
+FIRST_ITEMS_SQL = f"""
+WITH {PRICED_CTE},
+ranked AS (SELECT customer_id, product_name,
+                  dense_rank() OVER (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST) AS r FROM priced)
+SELECT DISTINCT customer_id, product_name FROM ranked WHERE r = 1
+"""
+
+TOP_PRODUCT_SQL = f"""
+WITH {PRICED_CTE}
+SELECT product_name, count(*) AS times_purchased FROM priced GROUP BY product_name
+ORDER BY times_purchased DESC, product_name ASC NULLS LAST LIMIT 1
+"""
+
+FAVOURITE_PRODUCTS_SQL = f"""
+WITH {PRICED_CTE},
+counts AS (SELECT customer_id, product_name, count(*) AS n FROM priced GROUP BY customer_id, product_name),
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY n DESC) AS r FROM counts)
+SELECT customer_id, product_name, n AS no_of_ordered_times FROM ranked WHERE r = 1
+"""
+
+
+def _member_day_sql(condition: str, pick: str) -> str:
+    return f"""
+WITH {PRICED_CTE}, {ENROLMENTS_CTE},
+kept AS (SELECT p.customer_id, p.order_date, p.product_name FROM priced p JOIN enrolled e
+         ON p.customer_id = e.customer_id WHERE {condition}),
+ranked AS (SELECT *, {pick}(order_date) OVER (PARTITION BY customer_id) AS d FROM kept)
+SELECT DISTINCT customer_id, product_name FROM ranked WHERE order_date = d
+"""
+
+
+FIRST_AFTER_JOIN_SQL = _member_day_sql("p.order_date > e.join_date", "min")
+FIRST_ON_OR_AFTER_JOIN_SQL = _member_day_sql("p.order_date >= e.join_date", "min")
+LAST_BEFORE_JOIN_SQL = _member_day_sql("p.order_date < e.join_date", "max")
+
+
+def _pre_join_sql(items: str) -> str:
+    return f"""
+WITH {PRICED_CTE}, {ENROLMENTS_CTE}
+SELECT p.customer_id, {items} AS total_items, sum(p.price) AS amount_spent
+FROM priced p JOIN enrolled e ON p.customer_id = e.customer_id
+WHERE p.order_date < e.join_date GROUP BY p.customer_id
+"""
+
+
+PRE_JOIN_TOTALS_SQL = _pre_join_sql("count(DISTINCT p.product_id)")
+PRE_JOIN_ITEM_COUNT_SQL = _pre_join_sql("count(*)")
+
+LOYALTY_POINTS_SQL = f"""
+WITH {PRICED_CTE}
+SELECT customer_id, sum(CASE WHEN product_name = 'sushi' THEN price * 20 ELSE price * 10 END) AS points
+FROM priced GROUP BY customer_id
+"""
+
+
+def _promo_sql(days: int) -> str:
+    return f"""
+WITH {PRICED_CTE}, {ENROLMENTS_CTE}
+SELECT p.customer_id,
+       sum(CASE WHEN p.product_name = 'sushi'
+                  OR p.order_date BETWEEN e.join_date AND e.join_date + INTERVAL {days} DAY
+                THEN p.price * 20 ELSE p.price * 10 END) AS points
+FROM priced p JOIN enrolled e ON p.customer_id = e.customer_id
+WHERE p.order_date <= DATE '2021-01-31' GROUP BY p.customer_id
+"""
+
+
+PROMO_POINTS_SQL = _promo_sql(7)
+PROMO_POINTS_SEVEN_DAYS_SQL = _promo_sql(6)
+
+TOP_SPENDERS_SQL = f"""
+WITH {PRICED_CTE},
+spend AS (SELECT customer_id, sum(price) AS total_spent FROM priced WHERE customer_id IS NOT NULL
+          GROUP BY customer_id HAVING sum(price) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS rank, customer_id, total_spent
+FROM spend ORDER BY total_spent DESC, customer_id LIMIT 10
+"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH {PRICED_CTE},
+cards AS (SELECT customer_id FROM purchases WHERE customer_id IS NOT NULL
+          UNION SELECT customer_id FROM members WHERE customer_id IS NOT NULL),
+spend AS (SELECT customer_id, sum(price) AS total_spent,
+                 sum(CASE WHEN product_name = 'sushi' THEN price * 20 ELSE price * 10 END) AS points
+          FROM priced GROUP BY customer_id),
+visits AS (SELECT customer_id, count(DISTINCT order_date) AS visit_count FROM purchases GROUP BY customer_id),
+joined AS (SELECT customer_id, min(join_date) AS join_date FROM members GROUP BY customer_id)
+SELECT c.customer_id, s.total_spent, coalesce(v.visit_count, 0) AS visit_count, s.points,
+       j.customer_id IS NOT NULL AS is_member, j.join_date
+FROM cards c LEFT JOIN spend s USING (customer_id) LEFT JOIN visits v USING (customer_id)
+LEFT JOIN joined j USING (customer_id)
+"""
+
+MEMBER_SPEND_COMPARISON_SQL = f"""
+WITH {PRICED_CTE},
+flagged AS (SELECT p.*, p.customer_id IN (SELECT customer_id FROM members WHERE customer_id IS NOT NULL) AS m
+            FROM priced p WHERE p.customer_id IS NOT NULL),
+segments AS (SELECT 'member' AS segment, true AS m UNION ALL SELECT 'guest', false)
+SELECT s.segment, count(DISTINCT f.customer_id) AS cards, count(f.customer_id) AS purchases,
+       coalesce(sum(f.price), 0) AS spent
+FROM segments s LEFT JOIN flagged f ON f.m = s.m GROUP BY s.segment
+"""
+
+VISIT_GAP_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT customer_id, order_date FROM purchases
+              WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+gaps AS (SELECT customer_id, order_date,
+                order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days)
+SELECT customer_id, count(*) AS visit_days, (max(order_date) - min(order_date)) / (count(*) - 1) AS avg_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM gaps GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+APPROX_HEAVY_CARDS_SQL = """
+SELECT customer_id, count(*) AS purchases_estimate FROM purchases WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM purchases)
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.calendar import iso_weekday, weekday_name
+from tavola.plans.cleansing import DELIVERIES_CTE, LINES_CTE
 
 
 def delivered(deliveries: DataFrame) -> DataFrame:
@@ -125,3 +126,56 @@ def order_facts(lines: DataFrame) -> DataFrame:
         F.min("order_time").alias("order_time"),
         F.min("customer_id").alias("customer_id"),
     )
+
+
+# Reference SQL (DuckDB) for the order metrics, over views named after the feeds.
+PAIRS_CTE = "pairs AS (SELECT l.*, d.runner_id, d.pickup_time, d.distance, d.duration FROM lines l "\
+            "JOIN deliveries d ON l.order_id = d.order_id WHERE d.cancellation IS NULL)"
+WITH_PAIRS = f"WITH {LINES_CTE}, {DELIVERIES_CTE}, {PAIRS_CTE}"
+WEEKDAY_SQL = "rpad(lower(dayname(order_time)), 9, ' ')"
+
+ORDERS_ITEM_COUNT_SQL = "SELECT count(pizza_id) AS pizza_count FROM customer_orders"
+ORDERS_UNIQUE_COUNT_SQL = "SELECT count(DISTINCT order_id) AS order_count FROM customer_orders"
+ORDERS_DELIVERED_BY_RUNNER_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT runner_id, count(order_id) AS delivered_orders FROM deliveries WHERE cancellation IS NULL GROUP BY runner_id
+"""
+ORDERS_DELIVERED_BY_TYPE_SQL = f"""
+{WITH_PAIRS}
+SELECT n.pizza_name, count(*) AS pizza_count FROM pairs p JOIN pizza_names n ON p.pizza_id = n.pizza_id
+GROUP BY n.pizza_name
+"""
+ORDERS_BY_CUSTOMER_TYPE_SQL = """
+SELECT c.customer_id, n.pizza_name, count(*) AS pizza_count
+FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id GROUP BY c.customer_id, n.pizza_name
+"""
+ORDERS_MAX_DELIVERED_SIZE_SQL = f"""
+{WITH_PAIRS}
+SELECT max(n) AS max_pizzas FROM (SELECT order_id, count(pizza_id) AS n FROM pairs GROUP BY order_id)
+"""
+ORDERS_CHANGE_SPLIT_SQL = f"""
+{WITH_PAIRS}
+SELECT customer_id,
+       count(*) FILTER (WHERE exclusions IS NOT NULL OR extras IS NOT NULL) AS no_of_orders_atleast_1_change,
+       count(*) FILTER (WHERE exclusions IS NULL AND extras IS NULL) AS no_of_orders_no_change
+FROM pairs GROUP BY customer_id
+"""
+ORDERS_BOTH_CHANGES_SQL = f"""
+{WITH_PAIRS}
+SELECT count(*) FILTER (WHERE exclusions IS NOT NULL AND extras IS NOT NULL) AS pizza_count FROM pairs
+"""
+ORDERS_VOLUME_BY_HOUR_SQL = """
+SELECT CAST(hour(order_time) AS INTEGER) AS hour_of_day, count(pizza_id) AS total_volume
+FROM customer_orders GROUP BY 1
+"""
+ORDERS_VOLUME_BY_WEEKDAY_SQL = f"""
+SELECT {WEEKDAY_SQL} AS day_of_week, count(pizza_id) AS total_volume FROM customer_orders GROUP BY 1
+"""
+ORDERS_VOLUME_BY_WEEKDAY_ORDERS_SQL = f"""
+SELECT {WEEKDAY_SQL} AS day_of_week, count(DISTINCT order_id) AS total_volume FROM customer_orders GROUP BY 1
+"""
+ORDER_HOUR_WEEKDAY_GRID_SQL = """
+SELECT CAST(isodow(order_time) AS INTEGER) AS day_of_week, CAST(hour(order_time) AS INTEGER) AS hour_of_day,
+       count(pizza_id) AS total_volume
+FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -18,3 +18,15 @@ def purchase_reference_check(purchases: DataFrame, menu: DataFrame) -> DataFrame
         F.lit("no_price").alias("problem"), "product_id", F.coalesce("purchases", F.lit(0)).alias("purchases")
     )
     return unknown.unionByName(no_price)
+
+
+# Reference SQL (DuckDB) for the purchase check, over views named after the feeds.
+PURCHASE_REFERENCE_CHECK_SQL = """
+SELECT 'unknown_product' AS problem, product_id, count(*) AS purchases FROM purchases p
+WHERE NOT EXISTS (SELECT 1 FROM menu m WHERE m.product_id = p.product_id)
+   OR p.product_id IS NULL
+GROUP BY product_id
+UNION ALL
+SELECT 'no_price', u.product_id, (SELECT count(*) FROM purchases p WHERE p.product_id = u.product_id)
+FROM (SELECT DISTINCT product_id FROM menu WHERE price IS NULL AND product_id IS NOT NULL) u
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tavola.functions.calendar import month_start, months_between_starts
 from tavola.plans.delivery import speed_kmh
-from tavola.plans.orders import delivered, delivered_pairs
+from tavola.plans.cleansing import DELIVERIES_CTE
+from tavola.plans.orders import WITH_PAIRS, delivered, delivered_pairs
 from tavola.plans.pricing import price_per_pizza
 from tavola.plans.ratings import current_ratings, ratings_table
 
@@ -142,3 +143,79 @@ def approx_daily_customers(customer_orders: DataFrame, relative_error: float = 0
         .groupBy(F.to_date("order_time").alias("order_day"))
         .agg(F.approx_count_distinct("customer_id", relative_error).alias("customers_estimate"))
     )
+
+
+# Reference SQL (DuckDB) for the reports, over views named after the feeds.
+DAILY_REVENUE_CTE = (
+    "daily_rev AS (SELECT CAST(p.order_time AS DATE) AS order_day, sum(pr.price) AS revenue FROM pairs p "
+    "JOIN pizza_prices pr ON p.pizza_id = pr.pizza_id WHERE p.order_time IS NOT NULL GROUP BY 1)"
+)
+
+DAILY_ORDER_KPIS_SQL = f"""
+{WITH_PAIRS}, {DAILY_REVENUE_CTE},
+flags AS (SELECT order_id, bool_or(cancellation IS NULL) AS dlv, bool_or(cancellation IS NOT NULL) AS cnc
+          FROM deliveries GROUP BY order_id),
+days AS (SELECT CAST(l.order_time AS DATE) AS order_day, count(l.pizza_id) AS pizzas,
+                count(DISTINCT l.order_id) AS orders,
+                count(DISTINCT CASE WHEN f.dlv THEN l.order_id END) AS delivered_orders,
+                count(DISTINCT CASE WHEN f.cnc THEN l.order_id END) AS cancelled_orders
+         FROM lines l LEFT JOIN flags f ON l.order_id = f.order_id WHERE l.order_time IS NOT NULL GROUP BY 1)
+SELECT d.*, coalesce(r.revenue, 0) AS revenue FROM days d LEFT JOIN daily_rev r USING (order_day)
+"""
+
+ROLLING_WEEK_REVENUE_SQL = f"""
+{WITH_PAIRS}, {DAILY_REVENUE_CTE},
+span AS (SELECT min(CAST(order_time AS DATE)) AS lo, max(CAST(order_time AS DATE)) AS hi FROM lines),
+cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS order_day FROM span),
+filled AS (SELECT c.order_day, coalesce(r.revenue, 0) AS revenue FROM cal c LEFT JOIN daily_rev r USING (order_day))
+SELECT order_day, revenue,
+       sum(revenue) OVER (ORDER BY order_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS revenue_7d
+FROM filled
+"""
+
+RUNNER_SCORECARD_SQL = f"""
+WITH {DELIVERIES_CTE}, valid AS (SELECT * FROM runner_ratings r WHERE rating BETWEEN 1 AND 5 AND EXISTS
+     (SELECT 1 FROM deliveries d WHERE d.order_id = r.order_id AND d.cancellation IS NULL)),
+current AS (SELECT order_id, rating FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+            ORDER BY rated_at DESC NULLS LAST, rating DESC, comment ASC NULLS LAST) AS rn FROM valid) WHERE rn = 1),
+ids AS (SELECT runner_id FROM runners WHERE runner_id IS NOT NULL
+        UNION SELECT runner_id FROM deliveries WHERE runner_id IS NOT NULL),
+reg AS (SELECT runner_id, min(registration_date) AS registration_date FROM runners GROUP BY runner_id),
+work AS (SELECT runner_id, count(*) FILTER (WHERE cancellation IS NULL) AS delivered_orders,
+                CASE WHEN count(order_id) > 0
+                     THEN 100.0 * count(*) FILTER (WHERE cancellation IS NULL) / count(order_id) END AS success_pct,
+                coalesce(sum(distance) FILTER (WHERE cancellation IS NULL), 0) AS total_km,
+                avg(CASE WHEN duration <> 0 THEN distance * 60 / duration END)
+                    FILTER (WHERE cancellation IS NULL) AS avg_speed
+         FROM deliveries GROUP BY runner_id),
+rate AS (SELECT o.runner_id, avg(c.rating) AS avg_rating
+         FROM (SELECT DISTINCT runner_id, order_id FROM deliveries WHERE cancellation IS NULL) o
+         JOIN current c ON o.order_id = c.order_id GROUP BY o.runner_id)
+SELECT i.runner_id, g.registration_date, coalesce(w.delivered_orders, 0) AS delivered_orders, w.success_pct,
+       coalesce(w.total_km, 0) AS total_km, w.avg_speed, r.avg_rating
+FROM ids i LEFT JOIN reg g USING (runner_id) LEFT JOIN work w USING (runner_id) LEFT JOIN rate r USING (runner_id)
+"""
+
+CUSTOMER_ORDER_COHORTS_SQL = """
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', order_time) AS DATE) AS m FROM customer_orders
+           WHERE customer_id IS NOT NULL AND order_time IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS cohort_month FROM c GROUP BY customer_id)
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, c.m) AS INTEGER) AS months_since,
+       count(DISTINCT c.customer_id) AS customers
+FROM c JOIN f USING (customer_id) GROUP BY 1, 2
+"""
+
+MONTHLY_PIZZA_RANK_SQL = f"""
+{WITH_PAIRS},
+counts AS (SELECT CAST(date_trunc('month', p.order_time) AS DATE) AS order_month, n.pizza_name,
+                  count(*) AS pizza_count
+           FROM pairs p JOIN pizza_names n ON p.pizza_id = n.pizza_id WHERE p.order_time IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY order_month ORDER BY pizza_count DESC) AS INTEGER) AS rank_in_month
+FROM counts
+"""
+
+# Exact distinct customers per day, the figure the estimate is held against.
+EXACT_DAILY_CUSTOMERS_SQL = """
+SELECT CAST(order_time AS DATE) AS order_day, count(DISTINCT customer_id) AS customers_estimate
+FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1
+"""

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from tavola import schemas
 
 
+# Reference SQL (DuckDB): the order-line feed exactly as stored.
+ORDER_LINES_SCAN_SQL = "SELECT * FROM customer_orders"
+
+
 class SchemaMismatch(ValueError):
     """A feed's files do not carry the declared column types."""
 
