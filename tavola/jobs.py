@@ -25,6 +25,20 @@ log = logging.getLogger(__name__)
 DELIVERY = "delivery"
 LOYALTY = "loyalty"
 
+# Optional session setting naming the environment (dev, test, prod...) whose
+# stored tables a job reads and writes; it suffixes the namespaces so that
+# environments sharing a warehouse keep separate tables.
+ENVIRONMENT_SETTING = "spark.tavola.environment"
+
+
+def namespace(spark: SparkSession, base: str) -> str:
+    env = spark.conf.get(ENVIRONMENT_SETTING, "") or ""
+    return f"{base}_{env}" if env else base
+
+
+def _store(spark: SparkSession, base: str) -> TableStore:
+    return TableStore(spark, namespace(spark, base))
+
 
 def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     rows = [(name, df.count()) for name, df in tables.items()]
@@ -136,7 +150,7 @@ def purchase_reference_check_job(spark, root):
 def members_enrolment_merge_job(spark, root):
     from tavola.plans.upserts import members_table
 
-    return members_table(TableStore(spark, LOYALTY)).merge(Feeds(spark, root).members)
+    return members_table(_store(spark, LOYALTY)).merge(Feeds(spark, root).members)
 
 
 # Cleansing and storage of the order feeds.
@@ -148,7 +162,7 @@ def source_table_scan_job(spark, root):
 
 def clean_customer_orders_job(spark, root):
     lines = cleansing.clean_customer_orders(Feeds(spark, root).customer_orders)
-    return TableStore(spark, DELIVERY).replace(lines, "customer_orders_clean")
+    return _store(spark, DELIVERY).replace(lines, "customer_orders_clean")
 
 
 def sink_replace_table_job(spark, root):
@@ -161,7 +175,7 @@ def clean_delivery_text_job(spark, root):
 
 def delivery_quarantine_job(spark, root):
     quarantine = cleansing.delivery_quarantine(Feeds(spark, root).runner_orders)
-    return TableStore(spark, DELIVERY).replace(quarantine, "runner_orders_quarantine")
+    return _store(spark, DELIVERY).replace(quarantine, "runner_orders_quarantine")
 
 
 def clean_delivery_types_job(spark, root):
@@ -172,7 +186,7 @@ def clean_delivery_types_job(spark, root):
 
 def store_deliveries(spark: SparkSession, runner_orders: DataFrame) -> dict[str, DataFrame]:
     """Write the deliveries table and its quarantine together; report the quarantined count."""
-    store = TableStore(spark, DELIVERY)
+    store = _store(spark, DELIVERY)
     stored = store.replace_all(
         {
             "runner_orders_clean": cleansing.clean_runner_orders(runner_orders),
@@ -197,13 +211,13 @@ def order_reference_check_job(spark, root):
 
 
 def ingest_order_feeds_job(spark, root):
-    store = TableStore(spark, DELIVERY)
+    store = _store(spark, DELIVERY)
     stored = {name: store.replace(read_feed(spark, root, name, strict=True), name) for name in schemas.ORDER_FEEDS}
     return _counts(spark, stored)
 
 
 def ingest_loyalty_feeds_job(spark, root):
-    store = TableStore(spark, LOYALTY)
+    store = _store(spark, LOYALTY)
     stored = {name: store.replace(read_feed(spark, root, name, strict=True), name) for name in schemas.LOYALTY_FEEDS}
     return _counts(spark, stored)
 
@@ -398,20 +412,20 @@ def pricing_net_after_runner_pay_job(spark, root):
 
 def ratings_table_job(spark, root):
     f = Feeds(spark, root)
-    return TableStore(spark, DELIVERY).replace(ratings.ratings_table(f.runner_ratings, f.deliveries), "runner_ratings_clean")
+    return _store(spark, DELIVERY).replace(ratings.ratings_table(f.runner_ratings, f.deliveries), "runner_ratings_clean")
 
 
 def ratings_upsert_job(spark, root):
     from tavola.plans.upserts import ratings_keyed_table
 
     f = Feeds(spark, root)
-    return ratings_keyed_table(TableStore(spark, DELIVERY)).merge(ratings.ratings_table(f.runner_ratings, f.deliveries))
+    return ratings_keyed_table(_store(spark, DELIVERY)).merge(ratings.ratings_table(f.runner_ratings, f.deliveries))
 
 
 def ratings_delivery_report_job(spark, root):
     f = Feeds(spark, root)
     report = ratings.ratings_delivery_report(f.lines, f.deliveries, f.runner_ratings)
-    return TableStore(spark, DELIVERY).replace(report, "ratings_delivery_report")
+    return _store(spark, DELIVERY).replace(report, "ratings_delivery_report")
 
 
 # Reports.
