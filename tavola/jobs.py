@@ -457,3 +457,94 @@ def monthly_pizza_rank_job(spark, root):
 
 def approx_daily_customers_job(spark, root):
     return reports.approx_daily_customers(Feeds(spark, root).customer_orders)
+
+
+# Streaming jobs: each drains what has arrived in the feed folder and returns its result table.
+
+
+def _stream_paths(spark, job: str):
+    from tavola.streaming.io import StreamPaths
+
+    return StreamPaths(spark, namespace(spark, DELIVERY), job)
+
+
+def _deduped_deliveries_stream(spark, root):
+    """Run the delivery deduplication stream and stream its output onwards."""
+    from tavola.streaming.io import feed_stream
+    from tavola.streaming.running import dedup_deliveries
+
+    folders = dedup_deliveries(feed_stream(spark, root, "runner_orders"), _stream_paths(spark, "deliveries"))
+    stream = spark.readStream.schema(schemas.DELIVERIES).parquet(folders["deliveries"])
+    return stream, folders
+
+
+def stream_order_lines_ingest_job(spark, root):
+    from tavola.streaming.io import feed_stream
+    from tavola.streaming.running import ingest_order_lines
+
+    return ingest_order_lines(feed_stream(spark, root, "customer_orders"), _stream_paths(spark, "order_lines"))
+
+
+def stream_delivery_dedup_job(spark, root):
+    _, folders = _deduped_deliveries_stream(spark, root)
+    return spark.read.parquet(folders["deliveries"])
+
+
+def stream_runner_delivered_counts_job(spark, root):
+    from tavola.streaming.running import delivered_counts
+
+    stream, _ = _deduped_deliveries_stream(spark, root)
+    return delivered_counts(stream, _store(spark, DELIVERY), _stream_paths(spark, "runner_counts"))
+
+
+def stream_hourly_pizza_counts_job(spark, root):
+    from tavola.streaming.io import feed_stream
+    from tavola.streaming.running import hourly_pizza_counts
+
+    lines = feed_stream(spark, root, "customer_orders")
+    return hourly_pizza_counts(lines, _store(spark, DELIVERY), _stream_paths(spark, "hourly_counts"))
+
+
+def stream_loyalty_points_job(spark, root):
+    from tavola.streaming.io import StreamPaths, feed_stream
+    from tavola.streaming.running import running_loyalty_points
+
+    paths = StreamPaths(spark, namespace(spark, LOYALTY), "points")
+    purchases = feed_stream(spark, root, "purchases")
+    return running_loyalty_points(purchases, Feeds(spark, root).menu, _store(spark, LOYALTY), paths)
+
+
+def stream_daily_active_cards_job(spark, root):
+    from tavola.streaming.io import StreamPaths, feed_stream
+    from tavola.streaming.running import daily_active_cards
+
+    paths = StreamPaths(spark, namespace(spark, LOYALTY), "daily_cards")
+    return daily_active_cards(feed_stream(spark, root, "purchases"), _store(spark, LOYALTY), paths)
+
+
+def stream_order_delivery_match_job(spark, root):
+    from tavola.streaming.io import feed_stream
+    from tavola.streaming.running import match_orders_to_deliveries
+
+    deliveries, _ = _deduped_deliveries_stream(spark, root)
+    lines = feed_stream(spark, root, "customer_orders")
+    return match_orders_to_deliveries(lines, deliveries, _stream_paths(spark, "order_delivery_match"))
+
+
+def stream_slow_pickup_alerts_job(spark, root):
+    from tavola.streaming.io import feed_stream
+    from tavola.streaming.running import slow_pickup_alerts
+
+    deliveries, _ = _deduped_deliveries_stream(spark, root)
+    lines = feed_stream(spark, root, "customer_orders")
+    return slow_pickup_alerts(lines, deliveries, _stream_paths(spark, "slow_pickups"))
+
+
+def stream_latest_ratings_job(spark, root):
+    from tavola.streaming.io import feed_stream
+    from tavola.streaming.running import latest_ratings
+
+    _, folders = _deduped_deliveries_stream(spark, root)
+    ratings_stream = feed_stream(spark, root, "runner_ratings")
+    deliveries = spark.read.parquet(folders["deliveries"])
+    return latest_ratings(ratings_stream, deliveries, _store(spark, DELIVERY), _stream_paths(spark, "latest_ratings"))
