@@ -222,6 +222,15 @@ def ingest_loyalty_feeds_job(spark, root):
     return _counts(spark, stored)
 
 
+# Reference SQL (DuckDB) for the ingest jobs: the row count of each stored feed.
+INGEST_ORDER_FEEDS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in schemas.ORDER_FEEDS
+)
+INGEST_LOYALTY_FEEDS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in schemas.LOYALTY_FEEDS
+)
+
+
 # Order metrics.
 
 
@@ -548,3 +557,41 @@ def stream_latest_ratings_job(spark, root):
     ratings_stream = feed_stream(spark, root, "runner_ratings")
     deliveries = spark.read.parquet(folders["deliveries"])
     return latest_ratings(ratings_stream, deliveries, _store(spark, DELIVERY), _stream_paths(spark, "latest_ratings"))
+
+
+# Learned answers.
+
+
+def cancellation_risk_model_job(spark, root):
+    from tavola.plans import models
+
+    f = Feeds(spark, root)
+    return models.cancellation_risk_model(f.lines, f.deliveries)
+
+
+def delivery_minutes_model_job(spark, root):
+    from tavola.plans import models
+
+    f = Feeds(spark, root)
+    return models.delivery_minutes_model(f.lines, f.deliveries)
+
+
+def rating_prediction_model_job(spark, root):
+    from tavola.plans import models
+
+    f = Feeds(spark, root)
+    return models.rating_prediction_model(f.runner_ratings, f.deliveries, f.lines)
+
+
+def customer_segments_job(spark, root):
+    from tavola.plans import models
+
+    f = Feeds(spark, root)
+    return models.customer_segments(f.purchases, f.menu)
+
+
+def dish_recommendations_job(spark, root):
+    from tavola.plans import models
+
+    f = Feeds(spark, root)
+    return models.dish_recommendations(f.purchases, f.menu)
