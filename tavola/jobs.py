@@ -595,3 +595,84 @@ def dish_recommendations_job(spark, root):
 
     f = Feeds(spark, root)
     return models.dish_recommendations(f.purchases, f.menu)
+
+
+# Nightly batch runs: every answer of an area, stored as one table per query.
+
+
+def _publish(spark: SparkSession, store: TableStore, results: dict[str, DataFrame]) -> DataFrame:
+    """Write all results, then move every catalog entry: earlier results stay readable if any write fails."""
+    return _counts(spark, store.replace_all(results))
+
+
+def loyalty_batch_run_job(spark, root):
+    """Load the loyalty feeds, compute the loyalty answers on the stored tables and store each one."""
+    store = _store(spark, LOYALTY)
+    stored = {
+        name: store.replace(read_feed(spark, root, name, strict=True), name) for name in schemas.LOYALTY_FEEDS
+    }
+    p, m, e = stored["purchases"], stored["menu"], stored["members"]
+    results = {
+        "customer_spend": loyalty.customer_spend(p, m),
+        "visit_days": loyalty.visit_days(p),
+        "first_items": loyalty.first_items(p, m),
+        "top_product": loyalty.top_product(p, m),
+        "favourite_products": loyalty.favourite_products(p, m),
+        "first_after_join": loyalty.first_after_join(p, m, e),
+        "last_before_join": loyalty.last_before_join(p, m, e),
+        "pre_join_totals": loyalty.pre_join_totals(p, m, e),
+        "loyalty_points": loyalty.loyalty_points(p, m),
+        "promo_points": loyalty.promo_points(p, m, e),
+    }
+    return _publish(spark, store, results)
+
+
+def delivery_batch_run_job(spark, root):
+    """Clean both order feeds, compute the order, delivery, ingredient, pricing and rating answers, store each."""
+    f = Feeds(spark, root, strict=True)
+    store = _store(spark, DELIVERY)
+    lines = store.replace(cleansing.clean_customer_orders(f.customer_orders), "customer_orders_clean")
+    cleaned = store_deliveries(spark, f.runner_orders)
+    d = cleaned["runner_orders_clean"]
+    co, names, recipes, tops, prices = f.customer_orders, f.pizza_names, f.pizza_recipes, f.pizza_toppings, f.pizza_prices
+    results = {
+        "orders_item_count": orders.orders_item_count(co),
+        "orders_unique_count": orders.orders_unique_count(co),
+        "orders_delivered_by_runner": orders.orders_delivered_by_runner(d),
+        "orders_delivered_by_type": orders.orders_delivered_by_type(lines, d, names),
+        "orders_by_customer_type": orders.orders_by_customer_type(co, names),
+        "orders_max_delivered_size": orders.orders_max_delivered_size(lines, d),
+        "orders_change_split": orders.orders_change_split(lines, d),
+        "orders_both_changes": orders.orders_both_changes(lines, d),
+        "orders_volume_by_hour": orders.orders_volume_by_hour(co),
+        "orders_volume_by_weekday": orders.orders_volume_by_weekday(co),
+        "orders_volume_by_weekday_orders": orders.orders_volume_by_weekday_orders(co),
+        "delivery_signups_by_week": delivery.delivery_signups_by_week(f.runners),
+        "delivery_signups_by_anchored_week": delivery.delivery_signups_by_anchored_week(f.runners),
+        "delivery_avg_pickup_minutes": delivery.delivery_avg_pickup_minutes(lines, d),
+        "delivery_avg_pickup_minutes_per_order": delivery.delivery_avg_pickup_minutes_per_order(lines, d),
+        "delivery_prep_time_by_size": delivery.delivery_prep_time_by_size(lines, d),
+        "delivery_avg_distance": delivery.delivery_avg_distance(lines, d),
+        "delivery_avg_distance_per_order": delivery.delivery_avg_distance_per_order(lines, d),
+        "delivery_duration_range": delivery.delivery_duration_range(d),
+        "delivery_speed": delivery.delivery_speed(lines, d),
+        "delivery_success_rate": delivery.delivery_success_rate(d),
+        "delivery_success_rate_exact": delivery.delivery_success_rate_exact(d),
+        "delivery_feed_validation": cleansing.delivery_feed_validation(f.runner_orders),
+        "delivery_quarantine": cleaned["runner_orders_quarantine"],
+        "ingredient_recipes": ingredients.ingredient_recipes(recipes, names, tops),
+        "ingredient_extras_ranking": ingredients.ingredient_extras_ranking(lines, tops),
+        "ingredient_exclusions_ranking": ingredients.ingredient_exclusions_ranking(lines, tops),
+        "ingredient_top_extra": ingredients.ingredient_top_extra(lines, tops),
+        "ingredient_top_exclusion": ingredients.ingredient_top_exclusion(lines, tops),
+        "ingredient_line_labels": ingredients.ingredient_line_labels(lines, names, tops),
+        "ingredient_line_lists": ingredients.ingredient_line_lists(lines, names, recipes, tops),
+        "ingredient_usage": ingredients.ingredient_usage(lines, d, recipes, tops),
+        "pricing_revenue": pricing.pricing_revenue(lines, d, prices),
+        "pricing_revenue_with_extras": pricing.pricing_revenue_with_extras(lines, d, prices),
+        "pricing_net_after_runner_pay": pricing.pricing_net_after_runner_pay(lines, d, prices),
+        "ratings_table": ratings.ratings_table(f.runner_ratings, d),
+        "ratings_upsert": ratings.ratings_upsert_result(f.runner_ratings, d),
+        "ratings_delivery_report": ratings.ratings_delivery_report(lines, d, f.runner_ratings),
+    }
+    return _publish(spark, store, results)
