@@ -37,7 +37,7 @@ class TableStore:
         return f"`{self.namespace}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
