@@ -40,9 +40,13 @@ def _store(spark: SparkSession, base: str) -> TableStore:
     return TableStore(spark, namespace(spark, base))
 
 
-def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+def _counts(spark: SparkSession, tables: dict[str, DataFrame], parallelism: int = 4) -> DataFrame:
+    """One row per stored table with its row count (counts run as concurrent jobs)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(lambda df: df.count(), tables.values()))
+    return spark.createDataFrame(list(zip(tables, counts)), "table_name string, row_count bigint")
 
 
 # Loyalty answers.
@@ -471,10 +475,10 @@ def approx_daily_customers_job(spark, root):
 # Streaming jobs: each drains what has arrived in the feed folder and returns its result table.
 
 
-def _stream_paths(spark, job: str):
+def _stream_paths(spark, job: str, root: str, base: str = DELIVERY):
     from tavola.streaming.io import StreamPaths
 
-    return StreamPaths(spark, namespace(spark, DELIVERY), job)
+    return StreamPaths(spark, namespace(spark, base), job, source=root)
 
 
 def _deduped_deliveries_stream(spark, root):
@@ -482,7 +486,7 @@ def _deduped_deliveries_stream(spark, root):
     from tavola.streaming.io import feed_stream
     from tavola.streaming.running import dedup_deliveries
 
-    folders = dedup_deliveries(feed_stream(spark, root, "runner_orders"), _stream_paths(spark, "deliveries"))
+    folders = dedup_deliveries(feed_stream(spark, root, "runner_orders"), _stream_paths(spark, "deliveries", root))
     stream = spark.readStream.schema(schemas.DELIVERIES).parquet(folders["deliveries"])
     return stream, folders
 
@@ -491,7 +495,7 @@ def stream_order_lines_ingest_job(spark, root):
     from tavola.streaming.io import feed_stream
     from tavola.streaming.running import ingest_order_lines
 
-    return ingest_order_lines(feed_stream(spark, root, "customer_orders"), _stream_paths(spark, "order_lines"))
+    return ingest_order_lines(feed_stream(spark, root, "customer_orders"), _stream_paths(spark, "order_lines", root))
 
 
 def stream_delivery_dedup_job(spark, root):
@@ -503,7 +507,7 @@ def stream_runner_delivered_counts_job(spark, root):
     from tavola.streaming.running import delivered_counts
 
     stream, _ = _deduped_deliveries_stream(spark, root)
-    return delivered_counts(stream, _store(spark, DELIVERY), _stream_paths(spark, "runner_counts"))
+    return delivered_counts(stream, _store(spark, DELIVERY), _stream_paths(spark, "runner_counts", root))
 
 
 def stream_hourly_pizza_counts_job(spark, root):
@@ -511,23 +515,23 @@ def stream_hourly_pizza_counts_job(spark, root):
     from tavola.streaming.running import hourly_pizza_counts
 
     lines = feed_stream(spark, root, "customer_orders")
-    return hourly_pizza_counts(lines, _store(spark, DELIVERY), _stream_paths(spark, "hourly_counts"))
+    return hourly_pizza_counts(lines, _store(spark, DELIVERY), _stream_paths(spark, "hourly_counts", root))
 
 
 def stream_loyalty_points_job(spark, root):
-    from tavola.streaming.io import StreamPaths, feed_stream
+    from tavola.streaming.io import feed_stream
     from tavola.streaming.running import running_loyalty_points
 
-    paths = StreamPaths(spark, namespace(spark, LOYALTY), "points")
+    paths = _stream_paths(spark, "points", root, LOYALTY)
     purchases = feed_stream(spark, root, "purchases")
     return running_loyalty_points(purchases, Feeds(spark, root).menu, _store(spark, LOYALTY), paths)
 
 
 def stream_daily_active_cards_job(spark, root):
-    from tavola.streaming.io import StreamPaths, feed_stream
+    from tavola.streaming.io import feed_stream
     from tavola.streaming.running import daily_active_cards
 
-    paths = StreamPaths(spark, namespace(spark, LOYALTY), "daily_cards")
+    paths = _stream_paths(spark, "daily_cards", root, LOYALTY)
     return daily_active_cards(feed_stream(spark, root, "purchases"), _store(spark, LOYALTY), paths)
 
 
@@ -537,7 +541,7 @@ def stream_order_delivery_match_job(spark, root):
 
     deliveries, _ = _deduped_deliveries_stream(spark, root)
     lines = feed_stream(spark, root, "customer_orders")
-    return match_orders_to_deliveries(lines, deliveries, _stream_paths(spark, "order_delivery_match"))
+    return match_orders_to_deliveries(lines, deliveries, _stream_paths(spark, "order_delivery_match", root))
 
 
 def stream_slow_pickup_alerts_job(spark, root):
@@ -546,7 +550,7 @@ def stream_slow_pickup_alerts_job(spark, root):
 
     deliveries, _ = _deduped_deliveries_stream(spark, root)
     lines = feed_stream(spark, root, "customer_orders")
-    return slow_pickup_alerts(lines, deliveries, _stream_paths(spark, "slow_pickups"))
+    return slow_pickup_alerts(lines, deliveries, _stream_paths(spark, "slow_pickups", root))
 
 
 def stream_latest_ratings_job(spark, root):
@@ -556,7 +560,7 @@ def stream_latest_ratings_job(spark, root):
     _, folders = _deduped_deliveries_stream(spark, root)
     ratings_stream = feed_stream(spark, root, "runner_ratings")
     deliveries = spark.read.parquet(folders["deliveries"])
-    return latest_ratings(ratings_stream, deliveries, _store(spark, DELIVERY), _stream_paths(spark, "latest_ratings"))
+    return latest_ratings(ratings_stream, deliveries, _store(spark, DELIVERY), _stream_paths(spark, "latest_ratings", root))
 
 
 # Learned answers.
@@ -676,3 +680,11 @@ def delivery_batch_run_job(spark, root):
         "ratings_delivery_report": ratings.ratings_delivery_report(lines, d, f.runner_ratings),
     }
     return _publish(spark, store, results)
+
+
+def runner_weekly_utilisation_job(spark, root):
+    return reports.runner_weekly_utilisation(Feeds(spark, root).deliveries)
+
+
+def lapsed_cards_job(spark, root):
+    return reports.lapsed_cards(Feeds(spark, root).purchases)

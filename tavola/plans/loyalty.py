@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.operators.asof import nearest_dated_rows
 from tavola.operators.ranking import keep_group_max, keep_top_ties, numbered, top_k
 
 # Dish that earns double points all year.
@@ -104,24 +105,15 @@ def favourite_products_by_max(purchases: DataFrame, menu: DataFrame) -> DataFram
     return keep_group_max(counts, ["customer_id"], "no_of_ordered_times")
 
 
-def _member_dish_days(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    return _dish_days(purchases, menu).join(enrolments(members), "customer_id")
-
-
 def first_after_join(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, include_join_day: bool = False
 ) -> DataFrame:
     """Dishes on each member's first purchase day after enrolling (the join day itself only if asked)."""
-    rows = _member_dish_days(purchases, menu, members)
-    later = F.col("order_date") >= F.col("join_date") if include_join_day else F.col("order_date") > F.col("join_date")
-    rows = rows.where(later).select("customer_id", "order_date", "product_name")
-    first_day = F.min("order_date").over(Window.partitionBy("customer_id"))
-    return (
-        rows.withColumn("_day", first_day)
-        .where(F.col("order_date") == F.col("_day"))
-        .select("customer_id", "product_name")
-        .distinct()
+    rows = nearest_dated_rows(
+        _dish_days(purchases, menu), enrolments(members), "customer_id", "order_date", "join_date",
+        "after", include_join_day,
     )
+    return rows.select("customer_id", "product_name").distinct()
 
 
 def first_on_or_after_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -131,18 +123,10 @@ def first_on_or_after_join(purchases: DataFrame, menu: DataFrame, members: DataF
 
 def last_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Dishes on each member's last purchase day strictly before enrolling."""
-    rows = (
-        _member_dish_days(purchases, menu, members)
-        .where(F.col("order_date") < F.col("join_date"))
-        .select("customer_id", "order_date", "product_name")
-    )
-    last_day = F.max("order_date").over(Window.partitionBy("customer_id"))
-    return (
-        rows.withColumn("_day", last_day)
-        .where(F.col("order_date") == F.col("_day"))
-        .select("customer_id", "product_name")
-        .distinct()
+    rows = nearest_dated_rows(
+        _dish_days(purchases, menu), enrolments(members), "customer_id", "order_date", "join_date", "before"
     )
+    return rows.select("customer_id", "product_name").distinct()
 
 
 def _pre_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -219,3 +219,58 @@ EXACT_DAILY_CUSTOMERS_SQL = """
 SELECT CAST(order_time AS DATE) AS order_day, count(DISTINCT customer_id) AS customers_estimate
 FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1
 """
+
+
+def runner_weekly_utilisation(deliveries: DataFrame) -> DataFrame:
+    """Per runner and week of pickup (weeks start on Monday): delivered orders, km and minutes on the road."""
+    rows = delivered(deliveries).where(F.col("pickup_time").isNotNull() & F.col("runner_id").isNotNull())
+    return rows.groupBy("runner_id", F.to_date(F.date_trunc("week", "pickup_time")).alias("week_start")).agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("total_km"),
+        F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("minutes_on_road"),
+    )
+
+
+def lapsed_cards(purchases: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Cards whose time since their last visit exceeds `factor` times their usual gap between visits.
+
+    "Now" is the last purchase date in the feed (a scalar subquery), so the
+    answer is reproducible on a fixed feed.  Only cards with two or more visit
+    days have a usual gap.
+    """
+    days = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    now = days.select(F.max("order_date")).scalar()
+    per_card = days.groupBy("customer_id").agg(
+        F.count_distinct("order_date").alias("visit_days"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("last_visit"),
+    ).where("visit_days >= 2")
+    avg_gap = F.datediff("last_visit", "_first") / (F.col("visit_days") - 1)
+    since = F.datediff(now, F.col("last_visit"))
+    return per_card.select(
+        "customer_id",
+        "last_visit",
+        avg_gap.alias("avg_gap_days"),
+        since.alias("days_since_last"),
+        (since > avg_gap * factor).alias("lapsed"),
+    )
+
+
+RUNNER_WEEKLY_UTILISATION_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT runner_id, CAST(date_trunc('week', pickup_time) AS DATE) AS week_start,
+       count(DISTINCT order_id) AS delivered_orders, coalesce(sum(distance), 0) AS total_km,
+       coalesce(sum(duration), 0) AS minutes_on_road
+FROM deliveries WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND runner_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LAPSED_CARDS_SQL = """
+WITH d AS (SELECT customer_id, order_date FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, count(DISTINCT order_date) AS n, min(order_date) AS first, max(order_date) AS last_visit
+      FROM d GROUP BY customer_id HAVING count(DISTINCT order_date) >= 2)
+SELECT customer_id, last_visit, (last_visit - first) / (n - 1) AS avg_gap_days,
+       (SELECT max(order_date) FROM d) - last_visit AS days_since_last,
+       (SELECT max(order_date) FROM d) - last_visit > 3.0 * (last_visit - first) / (n - 1) AS lapsed
+FROM c
+"""

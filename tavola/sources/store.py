@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,9 +61,15 @@ class TableStore:
         self._point(name, self._write_version(df, name))
         return self.table(name)
 
-    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write every frame first; move the catalog entries only when all succeeded."""
-        paths = {name: self._write_version(df, name) for name, df in frames.items()}
+    def replace_all(self, frames: Mapping[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
+        """Write every frame first; move the catalog entries only when all succeeded.
+
+        The writes are independent Spark jobs, submitted `parallelism` at a time
+        so that many small results keep the cluster busy.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {name: pool.submit(self._write_version, df, name) for name, df in frames.items()}
+            paths = {name: future.result() for name, future in futures.items()}
         for name, path in paths.items():
             self._point(name, path)
         return {name: self.table(name) for name in frames}

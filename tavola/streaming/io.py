@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,9 +44,17 @@ def folder_stream(spark: SparkSession, folder: str, name: str, files_per_trigger
 
 
 class StreamPaths:
-    """Where one streaming job keeps its checkpoints and output folders."""
+    """Where one streaming job keeps its checkpoints and output folders.
+
+    A checkpoint belongs to one source: when `source` is given, the folders
+    carry a short fingerprint of it, so the same job over another feed folder
+    starts its own checkpoint instead of mixing the two feeds.
+    """
 
-    def __init__(self, spark: SparkSession, namespace: str, job: str):
+    def __init__(self, spark: SparkSession, namespace: str, job: str, source: str | None = None):
+        self.tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10] if source else ""
+        if self.tag:
+            job = f"{job}-{self.tag}"
         self.checkpoints = f"{checkpoint_root(spark).rstrip('/')}/streams/{namespace}/{job}"
         self.outputs = f"{warehouse_root(spark).rstrip('/')}/{namespace}.db/streams/{job}"
 
@@ -54,6 +64,10 @@ class StreamPaths:
     def output(self, table: str) -> str:
         return f"{self.outputs}/{table}"
 
+    def table(self, name: str) -> str:
+        """Catalog name for a table kept by this job (tagged with the source fingerprint)."""
+        return f"{name}_{self.tag}" if self.tag else name
+
 
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger; raise its failure if any."""
