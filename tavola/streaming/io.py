@@ -92,3 +92,10 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None, be
     if before is not None:
         df = df.where(df[BATCH] < before)
     return df.drop(BATCH)
+
+
+def read_partitioned(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A partitioned Parquet folder, or an empty frame of `schema` before anything is written."""
+    if not _is_directory(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
