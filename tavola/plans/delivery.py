@@ -33,7 +33,7 @@ def speed_kmh(distance: F.Column, duration_minutes: F.Column) -> F.Column:
 
 
 def delivery_signups_by_week(runners: DataFrame) -> DataFrame:
-    """Runner sign-ups per week of the month (months merge, as the reference question's answer has it)."""
+    """Runner sign-ups per week of the month (weeks of different months are counted together)."""
     return runners.groupBy(week_of_month("registration_date").alias("signup_week")).agg(
         F.count("runner_id").alias("no_of_runner_signups")
     )

@@ -26,7 +26,7 @@ BONUS_DISHES = ("sushi",)
 POINTS_PER_DOLLAR = 10
 BONUS_MULTIPLIER = 2
 PROMO_CUTOFF = "2021-01-31"
-# The reference question's "first week" runs from the join day to 7 days later, both included.
+# The promotion's "first week" runs from the join day to 7 days later, both included.
 PROMO_DAYS_AFTER_JOIN = 7
 
 

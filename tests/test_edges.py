@@ -220,3 +220,43 @@ def test_approximate_answers_within_bounds(spark, small):
     heavy = dict(tuple(r) for r in loyalty.approx_heavy_cards(f.purchases).collect())
     assert {c for c, k in counts.items() if k >= 0.01 * n} <= heavy.keys()
     assert all(counts[c] >= 0.009 * n and abs(heavy[c] - counts[c]) <= 0.001 * n for c in heavy)
+
+
+def _nearest_by_hand(facts, anchors, direction, inclusive):
+    """Brute force: per key, the fact rows on the nearest qualifying date over all of the key's anchors."""
+    out = set()
+    for key in {k for k, _ in anchors if k is not None}:
+        dates = [a for k, a in anchors if k == key]
+        def qualifies(d):
+            if direction == "after":
+                return any(d > a or (inclusive and d == a) for a in dates)
+            return any(d < a or (inclusive and d == a) for a in dates)
+        rows = [(k, d, item) for k, d, item in facts if k == key and d is not None and qualifies(d)]
+        if rows:
+            best = (min if direction == "after" else max)(d for _, d, _ in rows)
+            out |= {r for r in rows if r[1] == best}
+    return out
+
+
+@pytest.mark.parametrize("direction,inclusive", [("after", False), ("after", True), ("before", False), ("before", True)])
+def test_nearest_dated_rows_matches_brute_force(spark, direction, inclusive):
+    import datetime as dt
+
+    from tavola.operators.asof import nearest_dated_rows
+
+    def d(day):
+        return dt.date(2021, 1, day)
+
+    # Made-up facts: ties on one date, a fact on an anchor day, a null date, a key without anchors.
+    facts = [
+        ("a", d(1), "x"), ("a", d(5), "x"), ("a", d(5), "y"), ("a", d(9), "z"), ("a", d(3), "w"),
+        ("b", d(2), "x"), ("b", d(7), "y"), ("b", None, "z"),
+        ("c", d(4), "x"),
+        (None, d(6), "x"),
+    ]
+    # Made-up anchors: key a enrolled twice, key b repeated, a null key, key d with no facts.
+    anchors = [("a", d(3)), ("a", d(8)), ("b", d(7)), ("b", d(7)), (None, d(1)), ("d", d(1))]
+    fdf = spark.createDataFrame(facts, "k string, day date, item string")
+    adf = spark.createDataFrame(anchors, "k string, joined date")
+    got = {tuple(r) for r in nearest_dated_rows(fdf, adf, "k", "day", "joined", direction, inclusive).collect()}
+    assert got == _nearest_by_hand(facts, anchors, direction, inclusive)
