@@ -5,9 +5,14 @@ Minutes are computed from exact microsecond differences, and means of them
 are exact integer sums divided once, so results do not depend on how rows are
 split across tasks.
 
-Scale notes.  The line-weighted answers pair lines with deliveries in one
-shuffle join on order_id (never a hot key).  Per-order answers first reduce
-lines to one row per order, which is a partial aggregate, before the join.
+Scale notes.  Line-weighted answers are defined over every (line, delivery
+row) pair of an order, but never emit those pairs: each side is first reduced
+to one row per order (or per order and time), a partial aggregate, and the
+pair sums are rebuilt from the per-order sums (a sum over pairs of
+pickup - order time is count(lines) * pickup - sum(order times)).  The joins
+are then many-to-one on order_id, so an order that is both large and
+dispatched many times stays cheap.  Per-order answers likewise reduce lines to
+one row per order before the join.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.calendar import MICROS_PER_MINUTE, elapsed_micros, week_of_month, weeks_since
 from tavola.plans.cleansing import DELIVERIES_CTE, LINES_CTE
-from tavola.plans.orders import WITH_PAIRS, delivered, delivered_pairs
+from tavola.plans.orders import WITH_PAIRS, delivered
 
 SIGNUP_ANCHOR = "2021-01-01"
 
@@ -46,11 +51,33 @@ def delivery_signups_by_anchored_week(runners: DataFrame, anchor: str = SIGNUP_A
     )
 
 
+EXACT = "decimal(38,0)"
+
+
+def _micros_since_epoch(c: str) -> F.Column:
+    """Exact microseconds of a zone-less time since 1970-01-01 00:00:00, as a wide decimal."""
+    return elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c).cast(EXACT)
+
+
 def delivery_avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Mean order-to-pickup minutes per runner over line/delivery pairs, no cancellation filter."""
-    pairs = lines.join(deliveries, "order_id")
-    return pairs.groupBy("runner_id").agg(
-        _mean_minutes(elapsed_micros("order_time", "pickup_time")).alias("avg_time_to_arrive")
+    """Mean order-to-pickup minutes per runner over line/delivery pairs, no cancellation filter.
+
+    Per order, the timed lines are counted and their order times summed (as
+    exact microseconds); each delivery row then stands for all its pairs:
+    `timed * pickup - summed` microseconds over `timed` pairs.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count("order_time").alias("_timed"),
+        F.sum(_micros_since_epoch("order_time")).alias("_summed"),
+    )
+    rows = deliveries.join(per_order, "order_id")
+    picked = F.col("pickup_time").isNotNull()
+    span = F.col("_timed").cast(EXACT) * _micros_since_epoch("pickup_time") - F.col("_summed")
+    return rows.groupBy("runner_id").agg(
+        F.try_divide(
+            F.sum(F.when(picked & (F.col("_timed") > 0), span)).cast("double"),
+            F.sum(F.when(picked, F.col("_timed"))) * F.lit(float(MICROS_PER_MINUTE)),
+        ).alias("avg_time_to_arrive")
     )
 
 
@@ -73,9 +100,21 @@ def delivery_avg_pickup_minutes_per_order(lines: DataFrame, deliveries: DataFram
 
 
 def delivery_prep_time_by_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Mean preparation minutes of delivered orders by the number of pizzas in them."""
-    per_order = delivered_pairs(lines, deliveries).groupBy("order_id", "pickup_time", "order_time").agg(
-        F.count("pizza_id").alias("no_of_pizzas")
+    """Mean preparation minutes of delivered orders by the number of pizzas in them.
+
+    Groups are (order, pickup time, order time) over line/delivery pairs; a
+    group's pizza count is (lines with that order time) x (delivered rows with
+    that pickup time), so both sides are counted per order and time first.
+    """
+    line_times = lines.groupBy("order_id", "order_time").agg(F.count("pizza_id").alias("_pizzas"))
+    pickups = (
+        delivered(deliveries)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "pickup_time")
+        .agg(F.count("*").alias("_rows"))
+    )
+    per_order = line_times.join(pickups, "order_id").select(
+        "order_id", "pickup_time", "order_time", (F.col("_pizzas") * F.col("_rows")).alias("no_of_pizzas")
     )
     return per_order.groupBy("no_of_pizzas").agg(
         _mean_minutes(elapsed_micros("order_time", "pickup_time")).alias("avg_prep_minutes")
@@ -83,9 +122,21 @@ def delivery_prep_time_by_size(lines: DataFrame, deliveries: DataFrame) -> DataF
 
 
 def delivery_avg_distance(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Mean km per customer over line/delivery pairs (an order counts once per pizza)."""
-    pairs = lines.join(deliveries, "order_id")
-    return pairs.groupBy("customer_id").agg(F.avg("distance").alias("avg_distance"))
+    """Mean km per customer over line/delivery pairs (an order counts once per pizza).
+
+    Lines are counted per (order, customer) and distances summed per order, so
+    a pair sum is (lines) x (order's summed km) over (lines) x (order's known km).
+    """
+    per_customer_order = lines.groupBy("order_id", "customer_id").agg(F.count("*").alias("_lines"))
+    per_order = deliveries.groupBy("order_id").agg(
+        F.sum("distance").alias("_km"), F.count("distance").alias("_known")
+    )
+    rows = per_customer_order.join(per_order, "order_id")
+    return rows.groupBy("customer_id").agg(
+        F.try_divide(
+            F.sum(F.col("_lines") * F.col("_km")).cast("double"), F.sum(F.col("_lines") * F.col("_known"))
+        ).alias("avg_distance")
+    )
 
 
 def delivery_avg_distance_per_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -105,9 +156,14 @@ def delivery_duration_range(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_speed(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """km/h per runner and order: summed distance * 60 over summed duration; null for zero duration."""
-    pairs = lines.join(deliveries.where(F.col("distance").isNotNull()), "order_id")
-    return pairs.groupBy("runner_id", "order_id").agg(
+    """km/h per runner and order: summed distance * 60 over summed duration; null for zero duration.
+
+    Over line/delivery pairs both sums are (lines of the order) times the sums
+    over its delivery rows, so the ratio only needs the order to have a line.
+    """
+    ordered = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    rows = deliveries.where(F.col("distance").isNotNull()).join(ordered, "order_id", "left_semi")
+    return rows.groupBy("runner_id", "order_id").agg(
         F.try_divide(F.sum(F.col("distance") * 60), F.sum("duration")).alias("avg_speed")
     )
 

@@ -27,7 +27,7 @@ from tavola.operators.lists import (
     one_name_per_id,
 )
 from tavola.plans.cleansing import DELIVERIES_CTE, LINES_CTE
-from tavola.plans.orders import delivered_pairs
+from tavola.plans.orders import delivered_lines
 
 COMBO = ["pizza_id", "exclusions", "extras"]
 
@@ -178,9 +178,10 @@ def ingredient_line_lists(
     return _null_safe_join(lines.select("order_id", *COMBO), labels, COMBO).select("order_id", "ingredient_list")
 
 
-def _usage(pairs: DataFrame, extra_keys, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def _usage(weighted: DataFrame, extra_keys, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Topping use over delivered lines, each line counted once per delivered row of its order (`_copies`)."""
     keys = [*extra_keys, *COMBO]
-    combos = pairs.groupBy(*keys).agg(F.count("*").alias("_pairs"))
+    combos = weighted.groupBy(*keys).agg(F.sum("_copies").alias("_pairs"))
     items = _ingredient_items(combos, pizza_recipes, pizza_toppings)
     return items.groupBy(*extra_keys, "topping_name").agg(F.sum("_pairs").cast("bigint").alias("quantity")).where(
         "quantity > 0"
@@ -191,17 +192,17 @@ def ingredient_usage(
     lines: DataFrame, deliveries: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Total use of each topping over delivered pizzas, most used first."""
-    pairs = delivered_pairs(lines, deliveries)
-    return _usage(pairs, [], pizza_recipes, pizza_toppings).orderBy(F.desc("quantity"), F.asc("topping_name"))
+    weighted = delivered_lines(lines, deliveries)
+    return _usage(weighted, [], pizza_recipes, pizza_toppings).orderBy(F.desc("quantity"), F.asc("topping_name"))
 
 
 def monthly_topping_usage(
     lines: DataFrame, deliveries: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Use of each topping over delivered pizzas per month of ordering."""
-    pairs = delivered_pairs(lines, deliveries).where(F.col("order_time").isNotNull())
-    pairs = pairs.withColumn("order_month", month_start("order_time"))
-    return _usage(pairs, ["order_month"], pizza_recipes, pizza_toppings)
+    weighted = delivered_lines(lines, deliveries).where(F.col("order_time").isNotNull())
+    weighted = weighted.withColumn("order_month", month_start("order_time"))
+    return _usage(weighted, ["order_month"], pizza_recipes, pizza_toppings)
 
 
 def order_reference_check(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:

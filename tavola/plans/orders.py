@@ -1,15 +1,17 @@
 """Order metrics over cleaned lines and deliveries.
 
 A line is one pizza; an order is delivered when a delivery row of it has a null
-cancellation.  "Delivered pairs" are the lines paired with every delivered row
-of their order, which is how the counts below weigh an order that was
-dispatched twice with differing rows.
-
-Scale notes.  Lines and deliveries are both large, so the pairing is a
-shuffle join on order_id; orders hold at most a few dozen lines, so the join
-key is never hot.  Customers and runners can be hot (a catering account holds a
-tenth of all lines), but every per-customer or per-runner answer is a plain
-aggregate whose partial step runs before the shuffle.
+cancellation.  The counts below weigh a line once per delivered row of its
+order, which is how an order dispatched twice with differing rows is counted.
+
+Scale notes.  Pairing every line with every delivered row of its order would
+emit lines x rows for an order that is both large and dispatched many times.
+Instead the delivered rows are first counted per order (a partial aggregate, so
+a hot order costs one row per task), and each line is joined to that single
+per-order row and carries the count as a weight (`_copies`).  The join is
+many-to-one and every count is a sum of weights.  Customers and runners can be
+hot too, but every per-customer or per-runner answer is a plain aggregate whose
+partial step runs before the shuffle.
 """
 
 from __future__ import annotations
@@ -26,9 +28,26 @@ def delivered(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("cancellation").isNull())
 
 
-def delivered_pairs(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each cleaned line paired with every delivered row of its order (the row's runner and measures)."""
-    return lines.join(delivered(deliveries).drop("cancellation"), "order_id")
+def delivered_copies(deliveries: DataFrame) -> DataFrame:
+    """Per delivered order: how many delivered rows it has (`_copies`, usually 1)."""
+    return delivered(deliveries).where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count("*").alias("_copies")
+    )
+
+
+def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each cleaned line of a delivered order, weighted by the delivered rows of its order (`_copies`).
+
+    Summing `_copies` over lines counts what pairing each line with every
+    delivered row of its order would count, without emitting those pairs.
+    """
+    return lines.join(delivered_copies(deliveries), "order_id")
+
+
+def weighted_count(condition: F.Column | None = None) -> F.Column:
+    """Sum of line weights (where `condition` holds); 0 over no rows, like a count."""
+    weight = F.col("_copies") if condition is None else F.when(condition, F.col("_copies")).otherwise(F.lit(0))
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint")
 
 
 def orders_item_count(customer_orders: DataFrame) -> DataFrame:
@@ -49,10 +68,12 @@ def orders_delivered_by_runner(deliveries: DataFrame) -> DataFrame:
 def orders_delivered_by_type(lines: DataFrame, deliveries: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered pizzas per pizza name."""
     return (
-        delivered_pairs(lines, deliveries)
+        delivered_lines(lines, deliveries)
+        .groupBy("pizza_id")
+        .agg(weighted_count().alias("_n"))
         .join(pizza_names, "pizza_id")
         .groupBy("pizza_name")
-        .agg(F.count("*").alias("pizza_count"))
+        .agg(F.sum("_n").cast("bigint").alias("pizza_count"))
     )
 
 
@@ -67,7 +88,9 @@ def orders_by_customer_type(customer_orders: DataFrame, pizza_names: DataFrame)
 
 def orders_max_delivered_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The most pizzas delivered in one order (null when nothing is delivered)."""
-    per_order = delivered_pairs(lines, deliveries).groupBy("order_id").agg(F.count("pizza_id").alias("_n"))
+    per_order = delivered_lines(lines, deliveries).groupBy("order_id").agg(
+        weighted_count(F.col("pizza_id").isNotNull()).alias("_n")
+    )
     return per_order.agg(F.max("_n").alias("max_pizzas"))
 
 
@@ -77,16 +100,16 @@ def _changed() -> F.Column:
 
 def orders_change_split(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per customer: delivered pizzas with at least one change, and with none."""
-    return delivered_pairs(lines, deliveries).groupBy("customer_id").agg(
-        F.count_if(_changed()).alias("no_of_orders_atleast_1_change"),
-        F.count_if(~_changed()).alias("no_of_orders_no_change"),
+    return delivered_lines(lines, deliveries).groupBy("customer_id").agg(
+        weighted_count(_changed()).alias("no_of_orders_atleast_1_change"),
+        weighted_count(~_changed()).alias("no_of_orders_no_change"),
     )
 
 
 def orders_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas with both exclusions and extras."""
     both = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
-    return delivered_pairs(lines, deliveries).agg(F.count_if(both).alias("pizza_count"))
+    return delivered_lines(lines, deliveries).agg(weighted_count(both).alias("pizza_count"))
 
 
 def orders_volume_by_hour(customer_orders: DataFrame) -> DataFrame:

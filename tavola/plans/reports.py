@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tavola.functions.calendar import month_start, months_between_starts
 from tavola.plans.delivery import speed_kmh
 from tavola.plans.cleansing import DELIVERIES_CTE
-from tavola.plans.orders import WITH_PAIRS, delivered, delivered_pairs
+from tavola.plans.orders import WITH_PAIRS, delivered, delivered_lines
 from tavola.plans.pricing import price_per_pizza
 from tavola.plans.ratings import current_ratings, ratings_table
 
@@ -125,12 +125,16 @@ def customer_order_cohorts(customer_orders: DataFrame) -> DataFrame:
 
 def monthly_pizza_rank(lines: DataFrame, deliveries: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered pizzas per month and pizza name, dense-ranked by count within the month."""
-    counts = (
-        delivered_pairs(lines, deliveries)
+    per_pizza = (
+        delivered_lines(lines, deliveries)
         .where(F.col("order_time").isNotNull())
-        .join(pizza_names, "pizza_id")
-        .groupBy(month_start("order_time").alias("order_month"), "pizza_name")
-        .agg(F.count("*").alias("pizza_count"))
+        .groupBy(month_start("order_time").alias("order_month"), "pizza_id")
+        .agg(F.sum("_copies").alias("_n"))
+    )
+    counts = (
+        per_pizza.join(pizza_names, "pizza_id")
+        .groupBy("order_month", "pizza_name")
+        .agg(F.sum("_n").cast("bigint").alias("pizza_count"))
     )
     rank = F.dense_rank().over(Window.partitionBy("order_month").orderBy(F.desc("pizza_count")))
     return counts.withColumn("rank_in_month", rank.cast("int"))

@@ -165,12 +165,13 @@ def test_laws_on_odd_rows(odd_feeds):
     split = orders.orders_change_split(f.lines, f.deliveries).agg(
         F.sum(F.col("no_of_orders_atleast_1_change") + F.col("no_of_orders_no_change"))
     ).first()[0]
-    assert split == orders.delivered_pairs(f.lines, f.deliveries).count()
+    # Brute force: every line paired with every delivered row of its order.
+    pairs = f.lines.join(orders.delivered(f.deliveries).drop("cancellation"), "order_id")
+    assert split == pairs.count()
     base = pricing.pricing_revenue(f.lines, f.deliveries, f.pizza_prices).first()[0]
     extra = pricing.pricing_revenue_with_extras(f.lines, f.deliveries, f.pizza_prices).first()[0]
     fees = (
-        orders.delivered_pairs(f.lines, f.deliveries)
-        .agg(F.sum(ingredients.extras_fee_items("extras")))
+        pairs.agg(F.sum(ingredients.extras_fee_items("extras")))
         .first()[0]
     )
     assert extra - base == fees
