@@ -261,3 +261,84 @@ def test_nearest_dated_rows_matches_brute_force(spark, direction, inclusive):
     adf = spark.createDataFrame(anchors, "k string, joined date")
     got = {tuple(r) for r in nearest_dated_rows(fdf, adf, "k", "day", "joined", direction, inclusive).collect()}
     assert got == _nearest_by_hand(facts, anchors, direction, inclusive)
+
+
+def _close(a, b):
+    return (a is None and b is None) or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9))
+
+
+def test_line_delivery_pair_measures_match_brute_force(spark):
+    import datetime as dt
+
+    from tavola.plans import delivery as dl
+
+    def t(hour, minute=0):
+        return dt.datetime(2021, 1, 1, hour, minute)
+
+    # Made-up cleaned lines: order 1 is large and has an odd order time and a null one; order 3 is never dispatched.
+    lines_rows = [
+        (1, 100, 1, None, None, t(10)), (1, 100, 2, "4", None, t(10)), (1, 100, 1, None, "1", t(10)),
+        (1, 100, None, None, None, t(10)), (1, 100, 1, "2", "6", t(10, 5)), (1, 101, 2, None, None, None),
+        (2, 200, 1, None, None, t(12)), (2, 200, 2, None, "5", t(12)),
+        (3, 300, 1, None, None, t(13)),
+        (None, 400, 1, None, None, t(14)),
+    ]
+    # Made-up delivery rows: order 1 dispatched three times with differing rows, order 2 once delivered and
+    # once cancelled, order 4 has no lines.
+    delivery_rows = [
+        (1, 10, t(10, 20), 5.0, 20, None), (1, 10, t(10, 40), 7.5, 0, None), (1, 11, None, None, None, None),
+        (2, 10, t(12, 30), 3.0, 15, None), (2, 12, None, None, None, "Customer Cancellation"),
+        (4, 12, t(15), 9.0, 30, None),
+    ]
+    lines = spark.createDataFrame(lines_rows, schemas.CUSTOMER_ORDERS)
+    deliveries = spark.createDataFrame(delivery_rows, schemas.DELIVERIES)
+    pairs = [(l, d) for l in lines_rows for d in delivery_rows if l[0] is not None and l[0] == d[0]]
+    done = [(l, d) for l, d in pairs if d[5] is None]
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return sum(values) / len(values) if values else None
+
+    def grouped(rows, key, value):
+        out = {}
+        for r in rows:
+            out.setdefault(key(r), []).append(value(r))
+        return out
+
+    def minutes(start, end):
+        return None if start is None or end is None else (end - start).total_seconds() / 60
+
+    want = {k: mean(v) for k, v in grouped(pairs, lambda p: p[1][1], lambda p: minutes(p[0][5], p[1][2])).items()}
+    got = dict(tuple(r) for r in dl.delivery_avg_pickup_minutes(lines, deliveries).collect())
+    assert got.keys() == want.keys() and all(_close(got[k], want[k]) for k in want)
+
+    want = {k: mean(v) for k, v in grouped(pairs, lambda p: p[0][1], lambda p: p[1][3]).items()}
+    got = dict(tuple(r) for r in dl.delivery_avg_distance(lines, deliveries).collect())
+    assert got.keys() == want.keys() and all(_close(got[k], want[k]) for k in want)
+
+    want = {}
+    for k, v in grouped([p for p in pairs if p[1][3] is not None], lambda p: (p[1][1], p[0][0]), lambda p: p[1]).items():
+        durations = [d[4] for d in v if d[4] is not None]
+        total = sum(durations) if durations else None
+        want[k] = None if not total else sum(d[3] * 60 for d in v) / total
+    got = {(r.runner_id, r.order_id): r.avg_speed for r in dl.delivery_speed(lines, deliveries).collect()}
+    assert got.keys() == want.keys() and all(_close(got[k], want[k]) for k in want)
+
+    sizes = grouped(done, lambda p: (p[0][0], p[1][2], p[0][5]), lambda p: p[0][2] is not None)
+    by_size = grouped(sizes.items(), lambda kv: sum(kv[1]), lambda kv: minutes(kv[0][2], kv[0][1]))
+    want = {k: mean(v) for k, v in by_size.items()}
+    got = dict(tuple(r) for r in dl.delivery_prep_time_by_size(lines, deliveries).collect())
+    assert got.keys() == want.keys() and all(_close(got[k], want[k]) for k in want)
+
+    def changed(pair):
+        return pair[0][3] is not None or pair[0][4] is not None
+
+    want = {k: (sum(v), len(v) - sum(v)) for k, v in grouped(done, lambda p: p[0][1], changed).items()}
+    got = {r[0]: (r[1], r[2]) for r in orders.orders_change_split(lines, deliveries).collect()}
+    assert got == want
+
+    per_order = grouped(done, lambda p: p[0][0], lambda p: p[0][2] is not None)
+    assert orders.orders_max_delivered_size(lines, deliveries).first()[0] == max(sum(v) for v in per_order.values())
+    assert orders.orders_both_changes(lines, deliveries).first()[0] == sum(
+        1 for l, _ in done if l[3] is not None and l[4] is not None
+    )
