@@ -686,5 +686,10 @@ def runner_weekly_utilisation_job(spark, root):
     return reports.runner_weekly_utilisation(Feeds(spark, root).deliveries)
 
 
+def runner_monthly_ratings_job(spark, root):
+    f = Feeds(spark, root)
+    return reports.runner_monthly_ratings(f.deliveries, f.runner_ratings)
+
+
 def lapsed_cards_job(spark, root):
     return reports.lapsed_cards(Feeds(spark, root).purchases)

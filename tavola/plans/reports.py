@@ -260,6 +260,27 @@ def lapsed_cards(purchases: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
+def runner_monthly_ratings(deliveries: DataFrame, runner_ratings: DataFrame) -> DataFrame:
+    """Per runner and month of pickup: rated delivered orders, their mean current rating, and those rated 1 or 2.
+
+    Each order's current rating (one row per order) is joined to the distinct
+    (runner, order, month) trips, so the join is many-to-one and a busy
+    runner is a plain aggregate with its partial step before the shuffle.
+    """
+    rated = current_ratings(ratings_table(runner_ratings, deliveries)).select("order_id", "rating")
+    trips = (
+        delivered(deliveries)
+        .where(F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull())
+        .select("runner_id", "order_id", month_start("pickup_time").alias("pickup_month"))
+        .distinct()
+    )
+    return trips.join(rated, "order_id").groupBy("runner_id", "pickup_month").agg(
+        F.count("*").alias("rated_orders"),
+        F.avg("rating").alias("avg_rating"),
+        F.count_if(F.col("rating") <= 2).alias("low_ratings"),
+    )
+
+
 RUNNER_WEEKLY_UTILISATION_SQL = f"""
 WITH {DELIVERIES_CTE}
 SELECT runner_id, CAST(date_trunc('week', pickup_time) AS DATE) AS week_start,
@@ -278,3 +299,17 @@ SELECT customer_id, last_visit, (last_visit - first) / (n - 1) AS avg_gap_days,
        (SELECT max(order_date) FROM d) - last_visit > 3.0 * (last_visit - first) / (n - 1) AS lapsed
 FROM c
 """
+
+RUNNER_MONTHLY_RATINGS_SQL = f"""
+WITH {DELIVERIES_CTE}, valid AS (SELECT * FROM runner_ratings r WHERE rating BETWEEN 1 AND 5 AND EXISTS
+     (SELECT 1 FROM deliveries d WHERE d.order_id = r.order_id AND d.cancellation IS NULL)),
+current AS (SELECT order_id, rating FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+            ORDER BY rated_at DESC NULLS LAST, rating DESC, comment ASC NULLS LAST) AS rn
+            FROM valid WHERE order_id IS NOT NULL) WHERE rn = 1),
+trips AS (SELECT DISTINCT runner_id, order_id, CAST(date_trunc('month', pickup_time) AS DATE) AS pickup_month
+          FROM deliveries WHERE cancellation IS NULL AND runner_id IS NOT NULL AND pickup_time IS NOT NULL)
+SELECT t.runner_id, t.pickup_month, count(*) AS rated_orders, avg(c.rating) AS avg_rating,
+       count(*) FILTER (WHERE c.rating <= 2) AS low_ratings
+FROM trips t JOIN current c ON t.order_id = c.order_id
+GROUP BY 1, 2
+"""
