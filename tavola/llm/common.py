@@ -59,16 +59,23 @@ def byte_table(separators: bytes) -> bytes:
 BLANK_TABLE = byte_table(BLANKS.encode())
 
 
+def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 bytes of all texts together and where each text begins, and the last ends; null counts as empty."""
+    texts = pc.fill_null(texts, "").cast(pa.string())
+    if not len(texts):
+        return b"", np.zeros(1, np.int32)
+    ends = np.frombuffer(texts.buffers()[1], dtype=np.int32, count=len(texts) + 1, offset=4 * texts.offset)
+    return bytes(memoryview(texts.buffers()[2] or b"")[ends[0] : ends[-1]]), ends - ends[0]
+
+
 def coded_words(texts: pa.Array, table: bytes = BLANK_TABLE) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """The blank-separated words of all texts after translation of their UTF-8 bytes by `table`.
 
     Returns each word's index into the distinct words, the distinct words, and the number
     of words of each text.  Null counts as empty.
     """
-    texts = pc.fill_null(texts, "").cast(pa.string())
-    ends = np.frombuffer(texts.buffers()[1], dtype=np.int32, count=len(texts) + 1, offset=4 * texts.offset)
-    body = bytes(memoryview(texts.buffers()[2] or b"")[ends[0] : ends[-1]]).translate(table)
-    texts = pa.StringArray.from_buffers(len(texts), pa.py_buffer((ends - ends[0]).tobytes()), pa.py_buffer(body))
+    body, ends = utf8(texts)
+    texts = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.tobytes()), pa.py_buffer(body.translate(table)))
     split = pc.split_pattern(texts, " ")
     coded = split.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import BLANKS, table
+from tavola.llm.common import table
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 #: What the rules may look at, each one counted column over another, or a count itself.
 FEATURES = {
     "symbols_per_word": ("n_symbols", "n_words"),
@@ -39,16 +39,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     found at least twice in the text.  One row per row of `docs`.
     """
     plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    without = lambda characters: F.length("text") - F.length(F.translate("text", characters, ""))
-    words = F.filter(F.split(F.translate("text", BLANKS, " " * len(BLANKS)), " "), lambda w: w != "")
-    lines = F.filter(F.split("text", "\n"), lambda x: F.translate(x, BLANKS, "") != "")
+    without = lambda pattern: F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    lines = F.array_remove(F.split("text", r"\n(?:[\x20\x09-\x0D]*\n)*"), "")
+    lines = F.filter(lines, lambda x: ~x.rlike(r"^[\x20\x09-\x0D]*$"))
     counted = plain.select("doc_id", "text", words.alias("words"), lines.alias("lines")).select(
         "doc_id",
         F.size("words").alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).alias("word_chars"),
+        F.length(F.array_join("words", "")).alias("word_chars"),
         without(SYMBOLS).alias("n_symbols"),
-        without("!").alias("n_shouts"),
-        (F.length("text") - F.length(F.regexp_replace("text", r"\p{Lu}", ""))).alias("n_capitals"),
+        (F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))).alias("n_shouts"),
+        without(r"\p{Lu}+").alias("n_capitals"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
