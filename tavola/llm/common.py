@@ -40,11 +40,11 @@ def lower_ascii(text):
 
 
 def bounded_slices(batches: Iterator[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each piece holds one row or at most about `limit` bytes."""
+    """Cut Arrow batches so that each piece holds one row, or at most about `limit` bytes and 2**15 rows."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        step = max(1, int(batch.num_rows * limit / max(limit, batch.nbytes)))
+        step = min(1 << 15, max(1, int(batch.num_rows * limit / max(limit, batch.nbytes))))
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
 

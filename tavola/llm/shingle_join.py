@@ -8,9 +8,10 @@ plus the most that the rest can add must reach the overlap that the sizes call f
 the other pairs are discarded and the remaining ones are counted in full.
 
 A large group of near copies would still fill its columns with pairs.  Sets are therefore
-first compared with one hub for each of a few min-hash values, which ties such groups
-together with a few links per set.  The product then skips pairs already known to be
-connected, which can't change any component.
+first compared with a few hubs, found by min-hash, and follow the nearest one.  Two
+followers of a hub that are similar to each other are either both similar to the hub, and
+then connected already, or share a shingle in which they differ from it.  So followers of
+one hub meet in columns of such differences, which are short, and not in the product.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.common import bounded_slices, coded_words, stored, table
@@ -31,7 +32,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 FREQUENT, MOST_FREQUENT = 48, 1_000_000
 #: Sets to be compared in full are picked by broadcasting their keys up to this many, and by a shuffle beyond.
 MOST_BROADCAST = 2_000_000
-HUBS = 6
+HUBS = 4
+#: A set follows a hub from this similarity on, in percent.
+FOLLOWS = 50
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -40,7 +43,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct shingles of each text, text after text, and the number of each text.
+    """48-bit hashes of the distinct shingles of each of up to 2**16 texts, in order, and the number of each text.
 
     A text with fewer than `width` words, but not none, is one shingle.
     """
@@ -53,20 +56,18 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         inside = np.arange(max(0, len(codes) - i))
         out[inside] = np.where(left[inside] > i, mixed(out[inside] + hashed[inside + i] + np.uint64(i + 1)), out[inside])
     real = (left >= width) | (left == np.repeat(sizes, sizes))
-    doc, out = doc[real], out[real]
-    order = np.lexsort((out, doc))
-    doc, out = doc[order], out[order]
-    new = np.ones(len(out), bool)
-    new[1:] = (out[1:] != out[:-1]) | (doc[1:] != doc[:-1])
-    return out[new], np.bincount(doc[new], minlength=len(sizes))
+    # Text number above 48 bits of hash, so that one plain sort orders the shingles of every text.
+    both = np.sort((doc[real].astype(np.uint64) << np.uint64(48)) | (out[real] >> np.uint64(16)))
+    both = both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
+    return both & np.uint64((1 << 48) - 1), np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=len(sizes))
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def describe_sets(docs: DataFrame, share: float, width: int, frequent: np.ndarray) -> DataFrame:
-    """For each text its set's key and size, the columns of its prefix, and its min-hash values.
+def describe_sets(docs: DataFrame, share: float, width: int, frequent: np.ndarray, hubs: int = 0) -> DataFrame:
+    """For each text its set's key and size, the columns of its prefix, and `hubs` min-hash values.
 
     `frequent` has frequent columns, rarest first; they come after all others.
     """
@@ -80,29 +81,29 @@ def describe_sets(docs: DataFrame, share: float, width: int, frequent: np.ndarra
             doc, some = np.repeat(np.arange(len(counts)), counts), counts > 0
             starts = (np.cumsum(counts) - counts)[some]
             keys = np.zeros(len(counts), np.uint64)
-            mins = np.zeros((len(counts), HUBS), np.uint64)
+            mins = np.zeros((len(counts), hubs), np.uint64)
             if len(starts):
                 keys[some] = mixed(np.add.reduceat(mixed(grams + MIX), starts) + counts[some].astype(np.uint64))
-                for i in range(HUBS):
+                for i in range(hubs):
                     mins[some, i] = np.minimum.reduceat(mixed(grams ^ mixed(np.full(1, i + 1, np.uint64))), starts)
-            late = np.zeros(len(grams), np.int64)
+            moved = np.arange(len(grams))
             if len(known):
                 at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 late = np.where(known[at] == grams, rank[at] + 1, 0)
-            moved = np.lexsort((grams, late, doc))
+                moved = np.argsort(doc * (len(known) + 1) + late, kind="stable")
             prefix = counts - np.ceil(share * counts - 1e-9).astype(np.int64) + some
             place = np.arange(len(grams)) - np.repeat(np.cumsum(counts) - counts, counts)
             taken = moved[place < np.repeat(prefix, counts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys.view(np.int64)), pa.array(counts, pa.int32()), lists(grams[taken], prefix), lists(mins[some].ravel(), HUBS * some)],
+                [batch.column(0), pa.array(keys.view(np.int64)), pa.array(counts, pa.int32()), lists(grams[taken], prefix), lists(mins[some].ravel(), hubs * some)],
                 names=["doc_id", "key", "n", "prefix", "mins"],
             )
 
     return docs.mapInArrow(describe, "doc_id long, key long, n int, prefix array<long>, mins array<long>")
 
 
-def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Those of `pairs` (a, b: keys of sets) whose sets have a Jaccard similarity of `percent` or more."""
+def compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """`pairs` (a, b: keys of sets) with both whole sets, of_a and of_b, and the size of their intersection, `both`."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     one = stored(sets.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "wanted")
@@ -115,7 +116,12 @@ def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wi
     grams = docs.join(one, "doc_id").select("key", "text").mapInArrow(full, "key long, grams array<long>").dropDuplicates(["key"])
     of = lambda side: grams.select(F.col("key").alias(side), F.col("grams").alias(f"of_{side}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("both", both)
+
+
+def similar(percent: int) -> Column:
+    """Whether a row of `compared` has a Jaccard similarity of `percent` or more."""
+    return 100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -135,26 +141,56 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         found = columns.where(F.col("n") > FREQUENT).orderBy("n", "column").limit(MOST_FREQUENT).collect()
         new = np.array([x[0] for x in found], np.int64).view(np.uint64)
         frequent = np.concatenate([frequent[~np.isin(frequent, new)], new])[-MOST_FREQUENT:]
-    sets = stored(describe_sets(docs, share, width, frequent), "shingle-sets")
-
-    # Links to the smallest key with the same min-hash.
-    met = sets.where("n > 0").select("key", F.posexplode("mins").alias("i", "value")).distinct()
-    hubs = met.groupBy("i", "value").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    hub_links = stored(similar(docs, sets, met.join(hubs, ["i", "value"]).where("a != key").select("a", F.col("key").alias("b")).distinct(), percent, width), "hub-links")
+    sets = stored(describe_sets(docs, share, width, frequent, HUBS), "shingle-sets")
+
+    # Links to a hub among the sets with the same min-hash: the one whose values are met most often,
+    # which of an original and its edited copies is the original.
+    met = sets.where("n > 0").select("key", F.posexplode("mins").alias("i", "value")).groupBy("key", "i", "value").agg(F.count("*").alias("copies"))
+    sizes = met.groupBy("i", "value").agg(F.sum("copies").alias("size"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    met = stored(met.join(sizes, ["i", "value"]), "min-hashes")
+    weighed = met.join(met.groupBy("key").agg(F.sum("size").alias("weight"), F.max("copies").alias("most")), "key")
+    hubs = weighed.groupBy("i", "value").agg(F.max_by("key", F.struct("weight", "most", "key")).alias("a"))
+    hub_pairs = met.join(hubs, ["i", "value"]).where("a != key").select("a", F.col("key").alias("b")).distinct()
+    differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    share_of_hub = F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))
+    near_hub = compared(docs, sets, hub_pairs, width).where(similar(FOLLOWS))
+    near_hub = stored(near_hub.select("a", "b", similar(percent).alias("linked"), share_of_hub.alias("share"), differ.alias("differ")), "near-hubs")
+    hub_links = near_hub.where("linked").select("a", "b")
     groups = components(hub_links)
-
-    # The product over prefix columns, without pairs of the same group.
-    cells = sets.where("n > 0").select("key", "n", F.explode("prefix").alias("column")).distinct().join(groups, "key", "left")
-    cells = cells.select("column", "key", "n", F.coalesce("component", "key").alias("component"))
-    largest = cells.groupBy("column", "component").count().groupBy("column").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    cells = stored(cells.join(largest.where("groups > 1").drop("groups"), "column"), "cells")
-    left = cells.where("component != main").select("column", F.col("key").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    right = cells.select("column", F.col("key").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"), (F.col("component") == F.col("main")).alias("is_main"))
-    fits = (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")) & (F.col("cx") != F.col("cy")) & (F.col("is_main") | (F.col("x") < F.col("y")))
-    overlap = left.join(right, "column").where(fits).groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("met"), F.max("nx").alias("nx"), F.max("ny").alias("ny"))
+    follows = near_hub.groupBy(F.col("b").alias("key")).agg(F.max_by(F.struct(F.col("a").alias("hub"), "differ"), F.struct("share", "a")).alias("x")).select("key", "x.*")
+    nodes = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    nodes = nodes.join(groups, "key", "left").join(follows, "key", "left").select(
+        "key", "n", "prefix", "differ", F.coalesce("component", "key").alias("component"), F.coalesce("hub", "key").alias("hub")
+    )
+    nodes = stored(nodes, "nodes")
+
+    # The product over prefix columns.  In each, followers of its commonest hub meet the others but not each other.
+    cells = nodes.select("key", "n", "component", "hub", F.explode("prefix").alias("column"))
+    common = cells.groupBy("column", "hub").count().groupBy("column").agg(F.max_by("hub", F.struct("count", "hub")).alias("main"), F.count("*").alias("hubs"))
+    cells = stored(cells.join(common.where("hubs > 1").drop("hubs"), "column"), "cells")
+    left = cells.where("hub != main").select("column", F.col("key").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), F.col("hub").alias("hx"))
+    right = cells.select("column", F.col("key").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"), F.col("hub").alias("hy"), (F.col("hub") == F.col("main")).alias("is_main"))
+    fits = (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")) & (F.col("cx") != F.col("cy"))
+    once = F.col("is_main") | (F.col("x") < F.col("y"))
+    overlap = left.join(right, "column").where(fits & once & (F.col("hx") != F.col("hy")))
+    overlap = overlap.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("met"), F.max("nx").alias("nx"), F.max("ny").alias("ny"))
     needed = F.ceil(percent * (F.col("nx") + F.col("ny")) / (100 + percent) - 1e-6)
     most_left = F.greatest(F.ceil(share * F.col("nx") - 1e-9), F.ceil(share * F.col("ny") - 1e-9)) - 1
-    more = similar(docs, sets, overlap.where(F.col("met") + most_left >= needed).select("a", "b"), percent, width)
+    product = overlap.where(F.col("met") + most_left >= needed).select("a", "b")
+
+    # Followers of one hub: they differ from each other in what only one of them differs from the hub in.
+    # Shingles in which a single follower differs can't be shared, which rules out most pairs by size.
+    apart = nodes.where("differ is not null").select("hub", "key", "n", "component", F.size("differ").alias("d"), F.explode("differ").alias("column"))
+    apart = apart.join(apart.groupBy("hub", "column").agg(F.count("*").alias("followers")).where("followers > 1").drop("followers"), ["hub", "column"])
+    apart = stored(apart.join(apart.groupBy("key").agg(F.count("*").alias("s")), "key"), "differences")
+    linked = hub_links.select(F.col("a").alias("hub"), F.col("b").alias("key"))
+    x, y = (side.select("hub", "column", *[F.col(c).alias(c[0] + k) for c in ("key", "n", "component", "d", "s")]) for k, side in (("x", apart.join(linked, ["hub", "key"], "left_anti")), ("y", apart)))
+    least = F.col("dx") - F.col("sx") + F.col("dy") - F.col("sy") + F.abs(F.col("sx") - F.col("sy"))
+    alike = lambda difference: 100 * (F.col("nx") + F.col("ny") - difference) >= percent * (F.col("nx") + F.col("ny") + difference)
+    followers = x.join(y, ["hub", "column"]).where((F.col("cx") != F.col("cy")) & alike(least)).groupBy("kx", "ky")
+    followers = followers.agg(F.count("*").alias("same"), *[F.first(c).alias(c) for c in ("nx", "ny", "dx", "dy")])
+    followers = followers.where(alike(F.col("dx") + F.col("dy") - 2 * F.col("same"))).select(F.col("kx").alias("a"), F.col("ky").alias("b"))
+    more = compared(docs, sets, product, width).where(similar(percent)).select("a", "b").unionByName(followers)
 
     groups = components(hub_links.unionByName(more))
     placed = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first")).join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
