@@ -33,18 +33,19 @@ FEATURES = {
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`docs` with counted columns of `text` in place of all others but doc_id.
+    """Counted columns of `text` beside doc_id, and each row of `docs` itself as `row`.
 
     A null text has no words.  Repeated words are those in windows of three words that are
     found at least twice in the text.  One row per row of `docs`.
     """
-    plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    plain = docs.select("doc_id", F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     without = lambda pattern: F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     lines = F.array_remove(F.split("text", r"\n(?:[\x20\x09-\x0D]*\n)*"), "")
     lines = F.filter(lines, lambda x: ~x.rlike(r"^[\x20\x09-\x0D]*$"))
-    counted = plain.select("doc_id", "text", words.alias("words"), lines.alias("lines")).select(
+    counted = plain.select("doc_id", "row", "text", words.alias("words"), lines.alias("lines")).select(
         "doc_id",
+        "row",
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         without(SYMBOLS).alias("n_symbols"),
@@ -147,7 +148,7 @@ def verdict(rules: list[list[Condition]]) -> Column:
 
 
 def judge_texts(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> DataFrame:
-    """Statistics of every text of `docs` (doc_id, text), with base_failed and kept.
+    """Statistics of every text of `docs` (doc_id, text), with base_failed and kept; `row` holds the row itself.
 
     base_failed: fewer than 50 words, or over half of them repeated.  kept: neither that nor
     rejected by the rules, which are learned from at most `sample` rows of `labels` (doc_id,
