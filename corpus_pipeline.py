@@ -21,7 +21,9 @@ from tavola.llm.shingle_join import near_duplicates
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the learned quality rules."""
-    return judge_texts(docs, table(spark, sf_dir, "labels")).where("kept").select("row.*")
+    judged = judge_texts(docs, table(spark, sf_dir, "labels"))
+    # Not a filter: Spark would move it down and work out the statistics anew for each use in it.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ def judge_texts(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> DataF
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     fit = with_features(text_statistics(docs.join(F.broadcast(known), "doc_id", "left_semi"))).join(F.broadcast(known), "doc_id")
-    rows = [x.asDict() for x in fit.where("n_words >= 50").select(*FEATURES, "bad").limit(2 * sample).collect()]
+    rows = [x.asDict() for x in fit.select(*FEATURES, "bad").limit(2 * sample).collect() if x.words >= 50]
     rules = learn_rules(sorted(rows, key=lambda x: tuple(x.values())))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = with_features(text_statistics(docs)).withColumn("base_failed", failed)
