@@ -8,7 +8,7 @@ plus the most that the rest can add must reach the overlap that the sizes call f
 the other pairs are discarded and the remaining ones are counted in full.
 
 A large group of near copies would still fill its columns with pairs.  Sets are therefore
-first compared with a few hubs, found by min-hash, and follow the nearest one.  Two
+first compared with a few hubs, found by min-hash, and follow one of them.  Two
 followers of a hub that are similar to each other are either both similar to the hub, and
 then connected already, or share a shingle in which they differ from it.  So followers of
 one hub meet in columns of such differences, which are short, and not in the product.
@@ -157,7 +157,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     near_hub = stored(near_hub.select("a", "b", similar(percent).alias("linked"), share_of_hub.alias("share"), differ.alias("differ")), "near-hubs")
     hub_links = near_hub.where("linked").select("a", "b")
     groups = components(hub_links)
-    follows = near_hub.groupBy(F.col("b").alias("key")).agg(F.max_by(F.struct(F.col("a").alias("hub"), "differ"), F.struct("share", "a")).alias("x")).select("key", "x.*")
+    # Every set follows the hub that most others could follow too, so that large groups don't fall apart.
+    reach = near_hub.groupBy("a").agg(F.count("*").alias("reach"))
+    chosen = F.max_by(F.struct(F.col("a").alias("hub"), "differ"), F.struct("reach", "share", "a"))
+    follows = near_hub.join(reach, "a").groupBy(F.col("b").alias("key")).agg(chosen.alias("x")).select("key", "x.*")
     nodes = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     nodes = nodes.join(groups, "key", "left").join(follows, "key", "left").select(
         "key", "n", "prefix", "differ", F.coalesce("component", "key").alias("component"), F.coalesce("hub", "key").alias("hub")
