@@ -14,6 +14,7 @@ from tavola.plans.cleansing import clean_customer_orders
 from tavola.plans.upserts import delivery_status_batch, delivery_status_table, members_table
 from tavola.sources.feeds import Feeds, SchemaMismatch, check_schema
 from tavola.sources.landing import LandingLoader
+from tavola.sources.keyed import KeyedTable
 from tavola.sources.store import TableStore
 from tavola.sources.text_rows import inline_table
 
@@ -57,7 +58,23 @@ def test_keyed_merge_is_idempotent_and_keeps_earliest(spark):
     assert rows(table.merge(batch)) == first
     later = inline_table(spark, [("A", "2020-12-31"), ("C", "2021-03-01")], schemas.MEMBERS)
     merged = dict(tuple(r) for r in table.merge(later).collect())
-    assert str(merged["A"]) == "2020-12-31" and str(merged["C"]) == "2021-03-01"
+    assert {key: str(day) for key, day in merged.items()} == {"A": "2020-12-31", "B": "2021-02-01", "C": "2021-03-01"}
+
+
+@pytest.mark.parametrize("replace", [False, True])
+def test_small_merge_keeps_keys_in_other_buckets(spark, replace):
+    table = KeyedTable(TableStore(spark, "keyed_test"), f"many_keys_{replace}".lower(), "id", [F.col("n")])
+    table.merge(spark.range(1000).select("id", F.lit(1).alias("n")))
+    table.merge(spark.range(1).select("id", F.lit(0).alias("n")), replace=replace)
+    assert table.read().agg(F.count("*"), F.sum("n")).first()[:] == (1000, 999)
+
+
+def test_keyed_table_is_found_again_by_its_folder(spark):
+    store = TableStore(spark, "keyed_test")
+    KeyedTable(store, "left_behind", "id", [F.col("n")]).merge(spark.range(50).select("id", F.lit(1).alias("n")))
+    spark.sql(f"DROP TABLE {store.qualified('left_behind')}")
+    again = KeyedTable(store, "left_behind", "id", [F.col("n")])
+    assert again.exists() and again.read().count() == 50
 
 
 def test_delivery_status_merge_in_batches(spark, small):
