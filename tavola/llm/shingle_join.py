@@ -12,6 +12,8 @@ first compared with a few hubs, found by min-hash, and follow one of them.  Two
 followers of a hub that are similar to each other are either both similar to the hub, and
 then connected already, or share a shingle in which they differ from it.  So followers of
 one hub meet in columns of such differences, which are short, and not in the product.
+Sets that follow no or another hub are measured against the hub as well, and the triangle
+inequality rules out most of its followers for them.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ MOST_BROADCAST = 2_000_000
 HUBS = 4
 #: A set follows a hub from this similarity on, in percent.
 FOLLOWS = 50
+#: From this many followers of a hub in a column on, the column's other sets are compared with that hub.
+CROWDED = 8
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -124,6 +128,32 @@ def similar(percent: int) -> Column:
     return 100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))
 
 
+def hub_distances(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Similarity of each hub `a` to a set `b` of `pairs`: share, linked, and in what they differ if `b` may follow `a`."""
+    differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    share = F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))
+    return compared(docs, sets, pairs, width).select(
+        "a", "b", similar(percent).alias("linked"), share.alias("share"), F.when(similar(FOLLOWS), differ).alias("differ")
+    )
+
+
+def followed_hubs(near_hub: DataFrame) -> DataFrame:
+    """The hub of each set that has one, and in what they differ: key, hub, differ.
+
+    A set follows the hub that most others could follow too, so that large groups don't fall apart.
+    """
+    near_hub = near_hub.where("differ is not null")
+    reach = near_hub.groupBy("a").agg(F.count("*").alias("reach"))
+    chosen = F.max_by(F.struct(F.col("a").alias("hub"), "differ"), F.struct("reach", "share", "a"))
+    return near_hub.join(reach, "a").groupBy(F.col("b").alias("key")).agg(chosen.alias("x")).select("key", "x.*")
+
+
+def main_hubs(cells: DataFrame) -> DataFrame:
+    """The commonest hub of each column of `cells` (column, hub), with its followers there and the number of hubs."""
+    each = cells.groupBy("column", "hub").agg(F.count("*").alias("followers"))
+    return each.groupBy("column").agg(F.max_by("hub", F.struct("followers", "hub")).alias("main"), F.max("followers").alias("followers"), F.count("*").alias("hubs"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of near-duplicate texts in `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -151,29 +181,32 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     weighed = met.join(met.groupBy("key").agg(F.sum("size").alias("weight"), F.max("copies").alias("most")), "key")
     hubs = weighed.groupBy("i", "value").agg(F.max_by("key", F.struct("weight", "most", "key")).alias("a"))
     hub_pairs = met.join(hubs, ["i", "value"]).where("a != key").select("a", F.col("key").alias("b")).distinct()
-    differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
-    share_of_hub = F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))
-    near_hub = compared(docs, sets, hub_pairs, width).where(similar(FOLLOWS))
-    near_hub = stored(near_hub.select("a", "b", similar(percent).alias("linked"), share_of_hub.alias("share"), differ.alias("differ")), "near-hubs")
+    near_hub = stored(hub_distances(docs, sets, hub_pairs, percent, width), "near-hubs")
+    # Sets that missed the hub of most others in one of their columns are compared with it too.
+    cells = sets.where("n > 0").dropDuplicates(["key"]).join(followed_hubs(near_hub), "key", "left")
+    cells = cells.select("key", F.coalesce("hub", "key").alias("hub"), F.explode("prefix").alias("column"))
+    missed = cells.join(main_hubs(cells).where(F.col("followers") >= CROWDED), "column").where("hub != main").select(F.col("main").alias("a"), F.col("key").alias("b"))
+    missed = missed.distinct().join(near_hub, ["a", "b"], "left_anti")
+    near_hub = near_hub.unionByName(stored(hub_distances(docs, sets, missed, percent, width), "missed-hubs"))
     hub_links = near_hub.where("linked").select("a", "b")
     groups = components(hub_links)
-    # Every set follows the hub that most others could follow too, so that large groups don't fall apart.
-    reach = near_hub.groupBy("a").agg(F.count("*").alias("reach"))
-    chosen = F.max_by(F.struct(F.col("a").alias("hub"), "differ"), F.struct("reach", "share", "a"))
-    follows = near_hub.join(reach, "a").groupBy(F.col("b").alias("key")).agg(chosen.alias("x")).select("key", "x.*")
     nodes = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    nodes = nodes.join(groups, "key", "left").join(follows, "key", "left").select(
+    nodes = nodes.join(groups, "key", "left").join(followed_hubs(near_hub), "key", "left").select(
         "key", "n", "prefix", "differ", F.coalesce("component", "key").alias("component"), F.coalesce("hub", "key").alias("hub")
     )
     nodes = stored(nodes, "nodes")
 
     # The product over prefix columns.  In each, followers of its commonest hub meet the others but not each other.
     cells = nodes.select("key", "n", "component", "hub", F.explode("prefix").alias("column"))
-    common = cells.groupBy("column", "hub").count().groupBy("column").agg(F.max_by("hub", F.struct("count", "hub")).alias("main"), F.count("*").alias("hubs"))
-    cells = stored(cells.join(common.where("hubs > 1").drop("hubs"), "column"), "cells")
-    left = cells.where("hub != main").select("column", F.col("key").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), F.col("hub").alias("hx"))
-    right = cells.select("column", F.col("key").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"), F.col("hub").alias("hy"), (F.col("hub") == F.col("main")).alias("is_main"))
+    cells = cells.join(main_hubs(cells).where("hubs > 1").select("column", "main"), "column")
+    # One less the similarity is a distance: two sets can't be nearer to each other than their distances from a hub differ.
+    to_main = near_hub.select(F.col("a").alias("main"), F.col("b").alias("key"), "share")
+    cells = cells.join(to_main, ["main", "key"], "left").withColumn("share", F.when(F.col("key") == F.col("main"), 1.0).otherwise(F.col("share")))
+    cells = stored(cells, "cells")
+    left = cells.where("hub != main").select("column", F.col("key").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), F.col("hub").alias("hx"), F.col("share").alias("sx"))
+    right = cells.select("column", F.col("key").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"), F.col("hub").alias("hy"), F.col("share").alias("sy"), (F.col("hub") == F.col("main")).alias("is_main"))
     fits = (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")) & (F.col("cx") != F.col("cy"))
+    fits &= F.coalesce(F.abs(F.col("sx") - F.col("sy")) <= 1 - share + 1e-9, F.lit(True))
     once = F.col("is_main") | (F.col("x") < F.col("y"))
     overlap = left.join(right, "column").where(fits & once & (F.col("hx") != F.col("hy")))
     overlap = overlap.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("met"), F.max("nx").alias("nx"), F.max("ny").alias("ny"))
