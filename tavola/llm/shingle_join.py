@@ -30,6 +30,8 @@ from tavola.llm.common import bounded_slices, coded_words, stored, table
 from tavola.llm.components import components
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text hashed at once; a Python worker needs about twenty times as much memory.
+SLICE = 2 << 20
 #: A column with more sets than this is frequent; at most this many frequent columns are sent to the tasks.
 FREQUENT, MOST_FREQUENT = 48, 1_000_000
 #: Sets to be compared in full are picked by broadcasting their keys up to this many, and by a shuffle beyond.
@@ -80,7 +82,7 @@ def describe_sets(docs: DataFrame, share: float, width: int, frequent: np.ndarra
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, SLICE):
             grams, counts = shingles(batch.column(1), width)
             doc, some = np.repeat(np.arange(len(counts)), counts), counts > 0
             starts = (np.cumsum(counts) - counts)[some]
@@ -114,7 +116,7 @@ def compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) ->
     one = F.broadcast(one) if one.count() <= MOST_BROADCAST else one
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, SLICE):
             yield pa.RecordBatch.from_arrays([batch.column(0), lists(*shingles(batch.column(1), width))], names=["key", "grams"])
 
     grams = docs.join(one, "doc_id").select("key", "text").mapInArrow(full, "key long, grams array<long>").dropDuplicates(["key"])
