@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tavola import schemas
 from tavola.plans import cleansing, delivery, ingredients, loyalty, orders, pricing, ratings, reports
 from tavola.sources.feeds import Feeds, read_feed
-from tavola.sources.keyed import KeyedTable
+from tavola.sources.keyed import KeyedTable, source_tag
 from tavola.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -154,7 +154,7 @@ def purchase_reference_check_job(spark, root):
 def members_enrolment_merge_job(spark, root):
     from tavola.plans.upserts import members_table
 
-    return members_table(_store(spark, LOYALTY)).merge(Feeds(spark, root).members)
+    return members_table(_store(spark, LOYALTY), f"members_current_{source_tag(root)}").merge(Feeds(spark, root).members)
 
 
 # Cleansing and storage of the order feeds.
@@ -432,7 +432,10 @@ def ratings_upsert_job(spark, root):
     from tavola.plans.upserts import ratings_keyed_table
 
     f = Feeds(spark, root)
-    return ratings_keyed_table(_store(spark, DELIVERY)).merge(ratings.ratings_table(f.runner_ratings, f.deliveries))
+    table = ratings_keyed_table(_store(spark, DELIVERY), f"runner_ratings_current_{source_tag(root)}")
+    current = table.merge(ratings.ratings_table(f.runner_ratings, f.deliveries))
+    # A stored rating whose order has been cancelled since doesn't count.
+    return current.join(orders.delivered(f.deliveries).select("order_id"), "order_id", "left_semi")
 
 
 def ratings_delivery_report_job(spark, root):

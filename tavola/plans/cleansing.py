@@ -56,14 +56,17 @@ def cleaned_measure_text() -> dict[str, Column]:
     }
 
 
-def clean_delivery_text(runner_orders: DataFrame) -> DataFrame:
-    """Delivery rows with null spellings normalised and unit suffixes stripped, still as text."""
+def clean_delivery_text(runner_orders: DataFrame, sentinels: tuple[str, ...] = ("null", "")) -> DataFrame:
+    """Delivery rows with null spellings normalised and unit suffixes stripped, still as text.
+
+    A cancellation spelt as one of `sentinels` counts as missing.
+    """
     text = cleaned_measure_text()
     return runner_orders.select(
         "order_id",
         "runner_id",
         *[text[m].alias(m) for m in MEASURES],
-        null_if_in("cancellation", ("null", "")).alias("cancellation"),
+        null_if_in("cancellation", sentinels).alias("cancellation"),
     )
 
 

@@ -45,9 +45,9 @@ def _dish_days(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return priced_purchases(purchases, menu).select("customer_id", "order_date", "product_name").distinct()
 
 
-def _points(price: str, dish: str, doubled) -> F.Column:
-    base = F.col(price) * POINTS_PER_DOLLAR
-    return F.when(doubled, base * BONUS_MULTIPLIER).otherwise(base)
+def _points(price: str, doubled, rate: int = POINTS_PER_DOLLAR, multiplier: int = BONUS_MULTIPLIER) -> F.Column:
+    base = F.col(price) * rate
+    return F.when(doubled, base * multiplier).otherwise(base)
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -155,9 +155,15 @@ def pre_join_item_count(purchases: DataFrame, menu: DataFrame, members: DataFram
     )
 
 
-def loyalty_points(purchases: DataFrame, menu: DataFrame, bonus_dishes=BONUS_DISHES) -> DataFrame:
-    """Points per customer: 10 per dollar, doubled for the bonus dishes; members or not."""
-    points = _points("price", "product_name", F.col("product_name").isin(*bonus_dishes))
+def loyalty_points(
+    purchases: DataFrame,
+    menu: DataFrame,
+    bonus_dishes=BONUS_DISHES,
+    rate: int = POINTS_PER_DOLLAR,
+    multiplier: int = BONUS_MULTIPLIER,
+) -> DataFrame:
+    """Points per customer: `rate` per dollar, times `multiplier` for the bonus dishes; members or not."""
+    points = _points("price", F.col("product_name").isin(*bonus_dishes), rate, multiplier)
     return (
         priced_purchases(purchases, menu)
         .groupBy("customer_id")
@@ -172,8 +178,10 @@ def promo_points(
     cutoff: str = PROMO_CUTOFF,
     promo_days_after_join: int = PROMO_DAYS_AFTER_JOIN,
     bonus_dishes=BONUS_DISHES,
+    rate: int = POINTS_PER_DOLLAR,
+    multiplier: int = BONUS_MULTIPLIER,
 ) -> DataFrame:
-    """Members' points up to `cutoff`, every dish doubled from the join day to `promo_days_after_join` later.
+    """Members' points up to `cutoff`, every dish earning `multiplier` times as many from the join day to `promo_days_after_join` later.
 
     Purchases before joining earn too.  The two bonuses do not stack.
     """
@@ -190,7 +198,7 @@ def promo_points(
     return (
         per_day.join(enrolments(members), "customer_id")
         .groupBy("customer_id")
-        .agg(F.sum(_points("_amount", "product_name", doubled)).cast("bigint").alias("points"))
+        .agg(F.sum(_points("_amount", doubled, rate, multiplier)).cast("bigint").alias("points"))
     )
 
 
@@ -220,7 +228,7 @@ def customer_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame)
         .agg(
             F.sum("price").cast("bigint").alias("total_spent"),
             F.count_distinct("order_date").alias("visit_count"),
-            F.sum(_points("price", "product_name", doubled)).cast("bigint").alias("points"),
+            F.sum(_points("price", doubled)).cast("bigint").alias("points"),
         )
     )
     enrolled = (

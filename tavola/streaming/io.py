@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tavola import schemas
 from tavola.session import checkpoint_root, warehouse_root
+from tavola.sources.keyed import source_tag
 
 BATCH = "_batch"
 
@@ -52,7 +51,7 @@ class StreamPaths:
     """
 
     def __init__(self, spark: SparkSession, namespace: str, job: str, source: str | None = None):
-        self.tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10] if source else ""
+        self.tag = source_tag(source) if source else ""
         if self.tag:
             job = f"{job}-{self.tag}"
         self.checkpoints = f"{checkpoint_root(spark).rstrip('/')}/streams/{namespace}/{job}"

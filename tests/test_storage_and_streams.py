@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola import jobs, schemas
+from tavola.plans import loyalty, ratings
 from tavola.plans.cleansing import clean_customer_orders
 from tavola.plans.upserts import delivery_status_batch, delivery_status_table, members_table
 from tavola.sources.feeds import Feeds, SchemaMismatch, check_schema
@@ -127,3 +128,21 @@ def test_declared_schema_is_enforced(spark, scratch):
         check_schema(spark.read.parquet(path).schema, schemas.MENU, "menu")
     with pytest.raises(SchemaMismatch):
         Feeds(spark, os.path.dirname(path), strict=True).menu
+
+
+def test_merges_keep_feed_folders_apart(spark, data_dir):
+    """A merge over one folder leaves no rows of another folder's feeds in its answer."""
+    for folder in ("sf0.01", "sf0.001"):
+        feeds = Feeds(spark, f"{data_dir}/{folder}")
+        cards = feeds.members.where("customer_id is not null").select("customer_id").distinct()
+        assert jobs.members_enrolment_merge_job(spark, f"{data_dir}/{folder}").count() == cards.count()
+        current = ratings.ratings_upsert_result(feeds.runner_ratings, feeds.deliveries)
+        assert rows(jobs.ratings_upsert_job(spark, f"{data_dir}/{folder}")) == rows(current)
+
+
+def test_points_and_fees_follow_their_parameters(spark):
+    bought = spark.createDataFrame([("a", datetime.date(2021, 1, 1), 1), ("a", datetime.date(2021, 1, 2), 2)], "customer_id string, order_date date, product_id bigint")
+    menu = spark.createDataFrame([(1, "soup", 3), (2, "rice", 5)], "product_id bigint, product_name string, price bigint")
+    assert loyalty.loyalty_points(bought, menu, ("soup",), rate=2, multiplier=4).first().points == 3 * 2 * 4 + 5 * 2
+    members = spark.createDataFrame([("a", datetime.date(2021, 1, 2))], "customer_id string, join_date date")
+    assert loyalty.promo_points(bought, menu, members, bonus_dishes=("none",), rate=2, multiplier=4).first().points == 3 * 2 + 5 * 2 * 4
