@@ -86,6 +86,15 @@ def test_secrets_are_found_and_masked(spark, none):
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_secrets_after_an_equals_sign(spark):
+    # Made-up credentials.
+    key = "q7Zp0LxV3mT9aKdR5wYc8NbH2sJf6GuE1oXi4QvM"
+    names = ["AWS_SECRET_ACCESS_KEY=", "export auth=", "https://example.org/file?sig=", "id=5&sig="]
+    docs = spark.createDataFrame([(i, f"{name}{key} end") for i, name in enumerate(names)], "doc_id long, text string")
+    masked = by_id(secret_scan.mask_secrets(docs))
+    assert [masked[i].text for i in range(len(names))] == [f"{name}[secret] end" for name in names]
+
+
 def test_rules_and_line_model_tell_junk_from_prose(spark, docs, none):
     junk = lambda i: " ".join(word.upper() + "!!" for word in prose(i).split())
     rows = [(i, junk(i) if i % 4 == 0 else prose(i) + "\n" + prose(i + 1000)) for i in range(100, 400)]
