@@ -1,14 +1,16 @@
 """A class-based bigram language model, learned from and applied to a corpus.
 
-Frequent words are put into classes by exchange clustering: each word in turn moves to
-the class that raises the likelihood of the class bigrams most, until few move.  All
-other words share classes by their shape (ending and script).  A word's probability is
-that of its class after the previous word's class, times its share of the class; both are
-smoothed.
-
-Word counts cover the whole training corpus and stay distributed.  Only the most frequent
-words, a fixed number, are broadcast; the other words of a document meet their counts in
-a join.
+The most frequent words are put into classes by exchange clustering: each word in turn
+moves to the class that raises the likelihood of the class bigrams most, until few move.
+All other words that occur more than once follow in rounds: Spark sums the classes before
+and after each word, and the word moves to the class that makes these likeliest.  Words
+seen once stand for unseen words, and share classes with them by their shape (ending and
+script).  A word's probability is that of its class after the previous word's class, times
+its share of the class.
+
+The training texts are turned into numbers once, and words are known by 64-bit hashes.  The
+class of every word that has one is sent to the tasks, at 10 bytes a word.  Counts are sent
+for a fixed number of words; the other words of a document meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -26,22 +29,35 @@ from tavola.llm.common import bounded_slices, coded_words, stored, table
 
 #: The word that stands for the end of a text; no real word is empty.
 END = ""
-#: Shapes of words outside the exchange: plain, full stop or comma at the end; each in ASCII or not.
+#: Shapes of words without a learned class: plain, full stop or comma at the end; each in ASCII or not.
 SHAPES = 6
-#: Taken off every seen word's count and given to the unseen words of its class.
+#: Words that occur less often than this share classes with unseen words.
+LEAST = 2
+#: Taken off the count of every word in a class of a shape and given to the unseen words of that class.
 DISCOUNT = 0.5
 
 
 def shape(words: pa.Array) -> np.ndarray:
-    """The shape of each word, as `shape_column` tells it too."""
+    """The shape of each word."""
     ending = pc.if_else(pc.ends_with(words, "."), 1, pc.if_else(pc.ends_with(words, ","), 2, 0)).to_numpy(zero_copy_only=False)
     wide = pc.not_equal(pc.binary_length(words), pc.utf8_length(words)).to_numpy(zero_copy_only=False)
     return ending + 3 * wide.astype(np.int64)
 
 
-def shape_column(word: Column) -> Column:
-    ending = F.when(F.endswith(word, F.lit(".")), 1).when(F.endswith(word, F.lit(",")), 2).otherwise(0)
-    return ending + F.when(F.octet_length(word) != F.char_length(word), 3).otherwise(0)
+def hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64)
+
+
+#: The hash of the end word.
+END_HASH = int(hashes(pa.array([END]))[0])
+
+
+def places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each of `words` stands in the sorted hashes `known`; -1 if it doesn't."""
+    if not len(known):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, at, -1)
 
 
 def with_ends(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -51,31 +67,47 @@ def with_ends(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return codes, pa.concat_arrays([words, pa.array([END], words.type)]), sizes + 1
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the `text` column, ends included."""
+def numbered(texts: DataFrame) -> DataFrame:
+    """The `text` column in slices: hashes and shapes of the distinct words, and for each word in turn, ends included, its index into these."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, 16 << 20):
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
             codes, words, _ = with_ends(batch.column(0))
+            parts = hashes(words), shape(words).astype(np.int8), codes.astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], names=["words", "shapes", "codes"])
+
+    return texts.select("text").mapInArrow(number, "words binary, shapes binary, codes binary")
+
+
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes, shapes and codes of each row of `numbered`."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield tuple(np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.int64, np.int8, np.int32)))
+
+
+def word_counts(slices: DataFrame) -> DataFrame:
+    """How often each word occurs in `slices`, and its shape."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, shapes, codes in slices_of(batches):
             n = np.bincount(codes, minlength=len(words))
-            yield pa.RecordBatch.from_arrays([words.filter(pa.array(n > 0)), pa.array(n[n > 0])], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[n > 0]) for x in (words, shapes, n)], names=["word", "shape", "n"])
 
-    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return slices.mapInArrow(count, "word long, shape byte, n long").groupBy("word").agg(F.first("shape").alias("shape"), F.sum("n").alias("n"))
 
 
-def unit_bigrams(texts: DataFrame, words: list[str]) -> np.ndarray:
-    """How often each unit follows each other one; units are `words` and then the shapes of all others."""
-    units, known = len(words) + SHAPES, pa.array(words, pa.string())
-    end = words.index(END)
+def unit_bigrams(slices: DataFrame, known: np.ndarray, unit_of: np.ndarray, units: int) -> np.ndarray:
+    """How often each unit follows each other one; words outside `known` have the unit of their shape, the last ones."""
+    shared = slices.sparkSession.sparkContext.broadcast((known, unit_of))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(units * units, np.int64)
-        for batch in bounded_slices(batches):
-            codes, found, _ = with_ends(batch.column(0))
-            own = pc.index_in(found, value_set=known)
-            unit = np.where(pc.is_valid(own).to_numpy(zero_copy_only=False), pc.fill_null(own, 0).to_numpy(), len(words) + shape(found))[codes]
-            before = np.concatenate([[end], unit[:-1]])
-            total += np.bincount(before * units + unit, minlength=units * units)
+        for words, shapes, codes in slices_of(batches):
+            unit = units_of(*shared.value, words, shapes, units)
+            end = unit[-1]  # the end word is the last of each slice
+            unit = unit[codes]
+            total += np.bincount(np.concatenate([[end], unit[:-1]]) * units + unit, minlength=units * units)
         for row, counts in enumerate(total.reshape(units, units)):
             if counts.any():
                 yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([counts.tobytes()])], names=["row", "counts"])
@@ -88,11 +120,18 @@ def unit_bigrams(texts: DataFrame, words: list[str]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["row", "counts"])
 
     out, kind = np.zeros((units, units)), "row int, counts binary"
-    for row, counts in texts.select("text").mapInArrow(count, kind).groupBy("row").applyInArrow(add, kind).toLocalIterator():
+    for row, counts in slices.mapInArrow(count, kind).groupBy("row").applyInArrow(add, kind).toLocalIterator():
         out[row] = np.frombuffer(counts, np.int64)
     return out
 
 
+def units_of(known: np.ndarray, unit_of: np.ndarray, words: np.ndarray, shapes: np.ndarray, units: int) -> np.ndarray:
+    """The unit of each word: that in `unit_of` if it is known, else that of its shape."""
+    at = places(known, words)
+    rest = units - SHAPES + shapes.astype(np.int64)
+    return np.where(at >= 0, unit_of[at], rest) if len(known) else rest
+
+
 def exchange(bigrams: np.ndarray, free: int, classes: int, sweeps: int = 8) -> np.ndarray:
     """A class for each unit of `bigrams`: the first `free` move among `classes`, the others keep one each."""
     part = lambda x: x * np.log(np.maximum(x, 1))
@@ -129,91 +168,145 @@ def exchange(bigrams: np.ndarray, free: int, classes: int, sweeps: int = 8) -> n
     return of
 
 
-def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 200_000) -> DataFrame:
+def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """`kinds`, the classes of the words `known`, after each word that isn't `fixed` moved to its likeliest class.
+
+    `pairs` counts the bigrams of the present classes.
+    """
+    spark, size = slices.sparkSession, len(pairs)
+    classes, buckets = size - SHAPES - 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast((known, kinds, fixed))
+    # What one more word before or after a class adds to the likelihood, and what its growth takes away.
+    gain = np.log(pairs + 0.1)
+    gains = np.concatenate([gain[:, :classes], gain[:classes].T])
+    growth = (np.log(pairs.sum(axis=0) + 1) + np.log(pairs.sum(axis=1) + 1))[:classes]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, kinds, fixed = shared.value
+        for words, shapes, codes in slices_of(batches):
+            free = np.flatnonzero((places(known, words) >= 0) & (places(fixed, words) < 0))
+            bucket = (words[free].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            free, bucket = free[order], bucket[order]
+            number = np.full(len(words), -1)
+            number[free] = np.arange(len(free))
+            kind = units_of(known, kinds, words, shapes, size)
+            before, kind = np.concatenate([kind[-1:], kind[codes[:-1]]]), kind[codes]
+            at = np.flatnonzero(number[codes] >= 0)  # an end follows each of these
+            row = number[codes[at]] * 2 * size
+            cells = np.bincount(np.concatenate([row + before[at], row + size + kind[at + 1]]), minlength=len(free) * 2 * size)
+            used = np.flatnonzero(cells)
+            each = np.bincount(used // (2 * size), minlength=len(free)).astype(np.int16)
+            new = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(free)])
+            ends, rows = np.concatenate([[0], np.cumsum(each, dtype=np.int64)]), []
+            for low, high in zip(new, np.append(new[1:], len(free))):
+                some = used[ends[low] : ends[high]]
+                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), (some % (2 * size)).astype(np.int16).tobytes(), cells[some].astype(np.int32).tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "words", "each", "beside", "n"])
+
+    def move(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = zip(*(row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[1:]))))
+        words, each, beside, n = (np.frombuffer(b"".join(x), kind) for x, kind in zip(columns, (np.int64, np.int16, np.int16, np.int32)))
+        words, row = np.unique(words, return_inverse=True)
+        sums = np.bincount(np.repeat(row, each) * 2 * size + beside, n, len(words) * 2 * size).reshape(-1, 2 * size)
+        value = sums @ gains - sums[:, :size].sum(axis=1, keepdims=True) * growth
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(value.argmax(axis=1).astype(np.int16))], names=["word", "kind"])
+
+    moved = slices.mapInArrow(gather, "bucket long, words binary, each binary, beside binary, n binary").groupBy("bucket").applyInArrow(move, "word long, kind short").toArrow()
+    out = kinds.copy()
+    out[places(known, moved["word"].to_numpy())] = moved["kind"].to_numpy()
+    return out
+
+
+def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 200_000, rounds: int = 3) -> DataFrame:
     """Log10 probability of every text of `docs` (doc_id, text), learned from the rows where `training` holds.
 
     Words end at white space and are lower-cased (A-Z); each text ends with an end token.
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score
     (add-one word frequencies) and score (this model); one row per row of `docs`.  A null
     text counts as empty: its end token alone.  `exchanged` frequent words are clustered
-    and `broadcast` frequent words are sent to the tasks; counts cover all words.
+    first, and all others that occur twice or more join their classes in `rounds`; the
+    counts of `broadcast` frequent words are sent to the tasks.
     """
-    texts = docs.where(training).select("text")
-    counts = stored(word_counts(texts), "word-counts")
-    top = [(row.word, row.n) for row in counts.orderBy(F.desc("n"), "word").limit(broadcast).collect()]
-    clustered = [word for word, _ in top[:exchanged] if word != END] + [END]
-    totals = counts.groupBy(shape_column(F.col("word")).alias("shape")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
-    n_all, n_distinct = sum(x.n for x in totals), sum(x.distinct for x in totals)
-
-    bigrams = unit_bigrams(texts, clustered)
-    of = exchange(bigrams, len(clustered) - 1, classes)
-    size = int(of.max()) + 1
-    member = np.eye(size)[of]
-    pairs = member.T @ bigrams @ member + 0.1
-    step = np.log10(pairs / pairs.sum(axis=1, keepdims=True))
-
-    # Tokens and distinct words of each class; shapes hold what the clustered words leave.
-    count_of = dict(top)
-    held, distinct = np.zeros(size), np.zeros(size)
-    shapes = shape(pa.array(clustered, pa.string()))
+    slices = stored(numbered(docs.where(training)), "numbered-words")
+    counts = stored(word_counts(slices), "word-counts")
+    once = F.when(F.col("n") < LEAST, F.col("n"))
+    totals = counts.where(F.col("word") != END_HASH).groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.sum(once).alias("held"), F.count(once).alias("rare")).collect()
+    learned = counts.where((F.col("n") >= LEAST) & (F.col("word") != END_HASH)).select("word", "shape", "n").toArrow()
+    ends = sum(row.n for row in counts.where(F.col("word") == END_HASH).collect())
+    n_all, n_distinct = sum(x.n for x in totals) + ends, sum(x.distinct for x in totals) + (ends > 0)
+
+    known, shapes, n = (np.append(learned[x].to_numpy(), value) for x, value in (("word", END_HASH), ("shape", 0), ("n", ends)))
+    order = np.argsort(known)
+    known, shapes, n = known[order], shapes[order], n[order]
+    common = np.lexsort((known, -n))
+    end = int(places(known, np.array([END_HASH]))[0])
+    seeds = np.append(common[:exchanged][common[:exchanged] != end], end)
+    # Units of the exchange: the seeds with the end word last, then shapes; sorted by hash for lookups.
+    by_hash = np.argsort(known[seeds])
+    fixed = known[seeds][by_hash]
+    of = exchange(unit_bigrams(slices, fixed, by_hash, len(seeds) + SHAPES), len(seeds) - 1, classes)
+    # The end word has a class of its own, the last learned one.
+    size = classes + 1 + SHAPES
+    kinds = (classes + 1 + shapes).astype(np.int16)
+    kinds[seeds] = of[: len(seeds)]
+    pairs = unit_bigrams(slices, known, kinds, size)
+    for _ in range(rounds if len(known) > len(seeds) else 0):
+        kinds = reassigned(slices, known, kinds, fixed, pairs)
+        pairs = unit_bigrams(slices, known, kinds, size)
+    step = np.log10((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True))
+
+    # Tokens of each class, and distinct words of the classes that unseen words share.
+    held, rare = np.bincount(kinds, n, size), np.zeros(size)
     for x in totals:
-        held[of[len(clustered) + x.shape]] += x.n
-        distinct[of[len(clustered) + x.shape]] += x.distinct
-    for i, word in enumerate(clustered):
-        for at, sign in ((of[i], 1), (of[len(clustered) + shapes[i]], -1)):
-            held[at] += sign * count_of.get(word, 0)
-            distinct[at] += sign * (word in count_of)
-    # Probability of all unseen words of a class; classes without any tokens leave everything to them.
-    held, distinct = np.maximum(held, 1), np.maximum(distinct, 1)
-    known = pa.array([word for word, _ in top], pa.string())
-    number = {word: i for i, word in enumerate(clustered)}
-    kinds = np.array([of[number[word]] if word in number else of[len(clustered) + s] for (word, _), s in zip(top, shape(known))], dtype=np.int64)
-    n = np.array([n for _, n in top], dtype=float)
+        held[classes + 1 + x.shape] += x.held or 0
+        rare[classes + 1 + x.shape] = x.rare
+    # Classes without any tokens leave everything to unseen words.
+    held, unseen = np.maximum(held, 1), DISCOUNT * np.maximum(rare, 1)
+    sent = np.sort(common[:broadcast])
     model = docs.sparkSession.sparkContext.broadcast(
-        (known, kinds, np.log10((n + 1) / (n_all + n_distinct + 1)), np.log10((n - DISCOUNT) / held[kinds]) if len(n) else n, step, of[len(clustered) :], int(of[len(clustered) - 1]))
+        (known, kinds, known[sent], np.log10((n[sent] + 1) / (n_all + n_distinct + 1)), np.log10(np.maximum(n[sent], DISCOUNT) / held[kinds[sent]]), step)
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, kinds, base, emit, step, rest, end = model.value
+        known, kinds, counted, base, emit, step = model.value
         key = TaskContext.get().partitionId() << 36
         for batch in bounded_slices(batches):
             codes, words, sizes = with_ends(batch.column(1))
-            own = pc.index_in(words, value_set=known)
-            there = pc.is_valid(own).to_numpy(zero_copy_only=False)
-            at = pc.fill_null(own, 0).to_numpy()
-            kind = rest[shape(words)]
-            value = np.zeros((2, len(words)))
-            if len(known):
-                kind = np.where(there, kinds[at], kind)
-                value = np.where(there, [base[at], emit[at]], 0.0)
-            first, kind = np.cumsum(sizes) - sizes, kind[codes]
-            before = np.concatenate([[end], kind[:-1]])
+            shapes, words = shape(words), hashes(words)
+            kind_of, at = units_of(known, kinds, words, shapes, size), places(counted, words)
+            there = at >= 0
+            value = np.where(there, [base[at], emit[at]], 0.0) if len(counted) else np.zeros((2, len(words)))
+            first, kind = np.cumsum(sizes) - sizes, kind_of[codes]
+            before = np.concatenate([kind_of[-1:], kind[:-1]])
             sums = [np.add.reduceat(x, first) for x in (there[codes].astype(np.int64), value[0][codes], value[1][codes] + step[before, kind])]
             keys = key + np.arange(len(sizes))
             key += len(sizes)
-            # One row for each text, under a word that no text has, and one for each of its words still to be looked up.
-            yield rows_of(keys, batch.column(0), pa.array([f" {x}" for x in keys.tolist()]), sizes, *sums)
+            # One row for each text, dealt out by its key, and one for each of its words still to be looked up.
+            yield rows_of(keys, batch.column(0), keys * 0x9E3779B97F4A7C1, pa.nulls(len(keys), pa.int32()), sizes, *sums)
             far = np.flatnonzero(~there[codes])
             pair, times = np.unique(np.repeat(np.arange(len(sizes)), sizes)[far] * len(words) + codes[far], return_counts=True)
             if len(pair):
                 doc, word = np.divmod(pair, len(words))
                 none = np.zeros(len(pair))
-                yield rows_of(keys[doc], pa.nulls(len(pair), pa.int64()), words.take(pa.array(word)), times, none.astype(np.int64), none, none)
+                yield rows_of(keys[doc], pa.nulls(len(pair), pa.int64()), words[word], kind_of[word].astype(np.int32), times, none.astype(np.int64), none, none)
 
     def rows_of(*columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=["key", "doc_id", "word", "times", "known", "base", "score"])
+        return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=["key", "doc_id", "word", "kind", "times", "known", "base", "score"])
 
-    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "key long, doc_id long, word string, times long, known long, base double, score double")
-    by_shape = lambda values: F.element_at(F.array(*[F.lit(float(values[i])) for i in of[len(clustered) :]]), shape_column(F.col("word")) + 1)
-    rare, seen, summary = counts.withColumnRenamed("n", "seen"), F.col("seen").isNotNull(), F.startswith("word", F.lit(" "))
+    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "key long, doc_id long, word long, kind int, times long, known long, base double, score double")
+    by_kind = lambda values: F.element_at(F.array(*[F.lit(float(x)) for x in values]), F.col("kind") + 1)
+    seen, summary = F.col("seen").isNotNull(), F.col("kind").isNull()
     looked_up = lambda value: F.when(summary, F.lit(0.0)).otherwise(F.col("times") * F.log10(value))
+    taken = F.when(F.col("kind") > classes, DISCOUNT).otherwise(0.0)
     return (
-        parts.join(rare, "word", "left")
+        parts.join(counts.select("word", F.col("n").alias("seen")), "word", "left")
         .select(
             "key", "doc_id", F.when(summary, F.col("times")).alias("n_tokens"),
             F.when(summary | ~seen, F.col("known")).otherwise(F.col("times")).alias("n_known"),
             (F.col("base") + looked_up((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(n_all + n_distinct + 1)))).alias("base_score"),
-            (F.col("score") + looked_up(F.coalesce(F.col("seen") - DISCOUNT, DISCOUNT * by_shape(distinct)) / by_shape(held))).alias("score"),
+            (F.col("score") + looked_up(F.coalesce(F.col("seen") - taken, by_kind(unseen)) / by_kind(held))).alias("score"),
         )
         .groupBy("key")
         .agg(F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")])

@@ -155,3 +155,13 @@ def test_class_model_is_a_distribution_better_than_frequencies(spark, docs, none
     scored = by_id(class_model.score_texts(spark.createDataFrame(turns, "doc_id long, text string"), F.col("doc_id") < 20, classes=4, exchanged=200))
     assert all(scored[i].score > scored[i].base_score + 50 for i in range(30))
     assert class_model.score_texts(none, F.lit(True)).count() == 0
+
+
+def test_rare_words_get_learned_classes(spark):
+    from pyspark.sql import functions as F
+
+    # Words of two kinds take turns; only a few of them are among the most frequent.
+    pick = random.Random(6).choice
+    turns = [(i, " ".join(pick(WORDS[:60]) + " " + pick(WORDS[60:]) for _ in range(200))) for i in range(30)]
+    scored = by_id(class_model.score_texts(spark.createDataFrame(turns, "doc_id long, text string"), F.col("doc_id") < 20, classes=4, exchanged=12, broadcast=40))
+    assert all(scored[i].score > scored[i].base_score + 50 for i in range(30))
