@@ -73,7 +73,8 @@ def numbered(texts: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             codes, words, _ = with_ends(batch.column(0))
-            parts = hashes(words), shape(words).astype(np.int8), codes.astype(np.int32)
+            # All first bytes of the codes, then all second ones and so on: most high bytes are 0 and compress well.
+            parts = hashes(words), shape(words).astype(np.int8), codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], names=["words", "shapes", "codes"])
 
     return texts.select("text").mapInArrow(number, "words binary, shapes binary, codes binary")
@@ -83,7 +84,8 @@ def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
     """Hashes, shapes and codes of each row of `numbered`."""
     for batch in batches:
         for row in zip(*batch.columns):
-            yield tuple(np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.int64, np.int8, np.int32)))
+            words, shapes, planes = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.int64, np.int8, np.uint8)))
+            yield words, shapes, np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
 
 
 def word_counts(slices: DataFrame) -> DataFrame:
