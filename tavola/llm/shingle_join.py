@@ -211,9 +211,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     fits &= F.coalesce(F.abs(F.col("sx") - F.col("sy")) <= 1 - share + 1e-9, F.lit(True))
     once = F.col("is_main") | (F.col("x") < F.col("y"))
     overlap = left.join(right, "column").where(fits & once & (F.col("hx") != F.col("hy")))
-    overlap = overlap.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("met"), F.max("nx").alias("nx"), F.max("ny").alias("ny"))
-    needed = F.ceil(percent * (F.col("nx") + F.col("ny")) / (100 + percent) - 1e-6)
-    most_left = F.greatest(F.ceil(share * F.col("nx") - 1e-9), F.ceil(share * F.col("ny") - 1e-9)) - 1
+    # Which of two sets is x differs from column to column, so their sizes go by key.
+    size_of = lambda first: F.max(F.when((F.col("x") < F.col("y")) == F.lit(first), F.col("nx")).otherwise(F.col("ny")))
+    overlap = overlap.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("met"), size_of(True).alias("na"), size_of(False).alias("nb"))
+    needed = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent) - 1e-6)
+    most_left = F.greatest(F.ceil(share * F.col("na") - 1e-9), F.ceil(share * F.col("nb") - 1e-9)) - 1
     product = overlap.where(F.col("met") + most_left >= needed).select("a", "b")
 
     # Followers of one hub: they differ from each other in what only one of them differs from the hub in.

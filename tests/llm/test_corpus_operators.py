@@ -144,6 +144,19 @@ def test_near_duplicates_and_phrases(spark, docs, none, texts):
     assert phrase_index.find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_near_duplicates_of_different_size_and_hub(spark):
+    # The first text lies inside the second; of their two common prefix words, each text's own hub leads in one.
+    texts = [
+        "w204 w436 w963 w583 w424 w365 w373 w567 w574 w354 w496 w516 w57 w832 w492 w423 w890",
+        "w972 w796 w204 w436 w963 w583 w210 w424 w365 w373 w567 w574 w354 w496 w516 w57 w832 w492 w423 w890",
+        "w436 w963 w583 w365 w373 w567 w574 w354 w496 w57 w832 w492 w423",
+        "w424 w516 w796 w890",
+        "w424 w516 w796 w890",
+    ]
+    found = by_id(shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=85, width=1))
+    assert [found[i].component_id for i in range(5)] == [0, 0, 2, 3, 3]
+
+
 def test_class_model_is_a_distribution_better_than_frequencies(spark, docs, none):
     from pyspark.sql import functions as F
 
