@@ -51,6 +51,20 @@ def ranks(body: np.ndarray, size: int) -> np.ndarray:
         length *= 2
 
 
+def anchors(rank: np.ndarray, window: int) -> np.ndarray:
+    """The place of the smallest rank in each window of `window` positions; equal ranks count from the left."""
+    # Places stand in the low 26 bits of the ranks, so longer texts are taken in stretches that overlap by a window.
+    low, out = np.uint64((1 << 26) - 1), []
+    step = (1 << 26) - window
+    for at in range(0, len(rank) - window + 1, step):
+        part = rank[at : at + step + window - 1]
+        least, width, n = (part * MIX & ~low) | np.arange(len(part), dtype=np.uint64), 1, len(part) - window + 1
+        while 2 * width <= window:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        out.append((np.minimum(least[:n], least[window - width :][:n]) & low).astype(np.int64) + at)
+    return np.concatenate(out)
+
+
 def blocks(body: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """First position, length, rank and name of each block; `ends` bounds the texts in `body`."""
     half = size // 2
@@ -61,12 +75,7 @@ def blocks(body: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, .
     if not len(starts):
         return (starts,) * 4
     rank = ranks(body, half)
-    # The smallest rank of each window, with its place in the low bits; equal ranks count from the left.
-    low = np.uint64((1 << 26) - 1)
-    least, width, window = (rank * MIX & ~low) | np.arange(len(rank), dtype=np.uint64), 1, size - half + 1
-    while 2 * width <= window:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    anchor = (np.minimum(least[starts], least[starts + window - width]) & low).astype(np.int64)
+    anchor = anchors(rank, size - half + 1)[starts]
     new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)]))
     count = np.diff(np.append(new, len(starts)))
     first, last = starts[new], starts[new] + count - 1

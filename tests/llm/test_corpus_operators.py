@@ -73,6 +73,13 @@ def test_repeats_match_brute_force(docs, none, texts):
     assert repeated_spans.remove_repeats(none).count() == 0
 
 
+def test_blocks_beyond_64_mib():
+    end = np.frombuffer(prose(8).encode(), np.uint8)
+    body = np.concatenate([np.zeros(1 << 26, np.uint8), end])
+    near, far = (repeated_spans.blocks(x, np.array([len(x) - len(end), len(x)]), 100) for x in (end, body))
+    assert all((x == y).all() for x, y in zip(near[1:], far[1:]))
+
+
 def test_secrets_are_found_and_masked(spark, none):
     # Made-up credentials.
     key = "q7Zp0LxV3mT9aKdR5wYc8NbH2sJf6GuE1oXi4QvM"
