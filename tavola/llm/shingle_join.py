@@ -73,7 +73,7 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def describe_sets(docs: DataFrame, share: float, width: int, frequent: np.ndarray, hubs: int = 0) -> DataFrame:
-    """For each text its set's key and size, the columns of its prefix, and `hubs` min-hash values.
+    """For each text (doc_id, text, row) its set's key and size, the columns of its prefix, and `hubs` min-hash values.
 
     `frequent` has frequent columns, rarest first; they come after all others.
     """
@@ -101,25 +101,25 @@ def describe_sets(docs: DataFrame, share: float, width: int, frequent: np.ndarra
             place = np.arange(len(grams)) - np.repeat(np.cumsum(counts) - counts, counts)
             taken = moved[place < np.repeat(prefix, counts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys.view(np.int64)), pa.array(counts, pa.int32()), lists(grams[taken], prefix), lists(mins[some].ravel(), hubs * some)],
-                names=["doc_id", "key", "n", "prefix", "mins"],
+                [batch.column(0), batch.column(2), pa.array(keys.view(np.int64)), pa.array(counts, pa.int32()), lists(grams[taken], prefix), lists(mins[some].ravel(), hubs * some)],
+                names=["doc_id", "row", "key", "n", "prefix", "mins"],
             )
 
-    return docs.mapInArrow(describe, "doc_id long, key long, n int, prefix array<long>, mins array<long>")
+    return docs.mapInArrow(describe, "doc_id long, row long, key long, n int, prefix array<long>, mins array<long>")
 
 
 def compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """`pairs` (a, b: keys of sets) with both whole sets, of_a and of_b, and the size of their intersection, `both`."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = stored(sets.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "wanted")
+    one = stored(sets.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("row").alias("row")), "wanted")
     one = F.broadcast(one) if one.count() <= MOST_BROADCAST else one
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, SLICE):
             yield pa.RecordBatch.from_arrays([batch.column(0), lists(*shingles(batch.column(1), width))], names=["key", "grams"])
 
-    grams = docs.join(one, "doc_id").select("key", "text").mapInArrow(full, "key long, grams array<long>").dropDuplicates(["key"])
+    grams = docs.join(one, "row").select("key", "text").mapInArrow(full, "key long, grams array<long>").dropDuplicates(["key"])
     of = lambda side: grams.select(F.col("key").alias(side), F.col("grams").alias(f"of_{side}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("both", both)
@@ -167,6 +167,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     """
     share = percent / 100
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # never null, and tells texts with one doc_id apart
     frequent = np.zeros(0, np.uint64)
     for _ in range(2):  # the second look finds columns that were behind frequent ones
         columns = describe_sets(docs, share, width, frequent).select("key", F.explode("prefix").alias("column")).groupBy("column").agg(F.count("*").alias("n"))

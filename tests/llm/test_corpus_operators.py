@@ -164,6 +164,12 @@ def test_near_duplicates_of_different_size_and_hub(spark):
     assert [found[i].component_id for i in range(5)] == [0, 0, 2, 3, 3]
 
 
+def test_near_duplicates_with_shared_or_no_doc_id(spark):
+    rows = [(5, prose(1)), (5, prose(2)), (6, prose(1) + " end"), (7, prose(2) + " end"), (None, prose(3)), (8, prose(3) + " end")]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((row.doc_id or 0, row.component_id) for row in found.collect()) == [(0, 8), (5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
 def test_class_model_is_a_distribution_better_than_frequencies(spark, docs, none):
     from pyspark.sql import functions as F
 
