@@ -73,11 +73,36 @@ def test_small_merge_keeps_keys_in_other_buckets(spark, replace):
 def test_keyed_table_is_found_again_by_its_folder(spark):
     store = TableStore(spark, "keyed_test")
     KeyedTable(store, "left_behind", "id", [F.col("n")]).merge(spark.range(50).select("id", F.lit(1).alias("n")))
-    spark.sql(f"DROP TABLE {store.qualified('left_behind')}")
-    again = KeyedTable(store, "left_behind", "id", [F.col("n")])
+    again = KeyedTable(TableStore(spark.newSession(), "keyed_test"), "left_behind", "id", [F.col("n")])
     assert again.exists() and again.read().count() == 50
 
 
+def test_broken_merge_leaves_the_table_as_it_was(spark):
+    table = KeyedTable(TableStore(spark, "keyed_test"), "broken", "id", [F.col("n")], buckets=4)
+    table.merge(spark.range(100).select("id", F.lit(5).alias("n")))
+    batch = spark.range(50, 150).select("id", F.lit(1).alias("n"))
+    table.write_buckets(batch.where("id < 70"))  # the writer is lost before the merge ends
+    with pytest.raises(Exception):
+        table.merge(batch.withColumn("n", F.when(F.col("id") == 149, F.raise_error(F.lit("lost"))).otherwise(F.col("n"))))
+    assert table.version() == 1 and table.read().agg(F.count("*"), F.sum("n")).first()[:] == (100, 500)
+    for version in (2, 3):
+        assert table.merge(batch).agg(F.count("*"), F.sum("n")).first()[:] == (150, 350) and table.version() == version
+    assert table.restore(1).agg(F.count("*"), F.sum("n")).first()[:] == (100, 500) and table.version() == 1
+    assert table.read(3).count() == 150
+    table.merge(spark.range(0).select("id", F.lit(1).alias("n")))
+    assert table.version() == 4 and table.read().count() == 100
+
+
+def test_empty_and_null_keys_in_keyed_tables(spark):
+    store = TableStore(spark, "keyed_test")
+    rows_of = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], "id long, n int")
+    table = KeyedTable(store, "no_rows", "id", [F.col("n")])
+    assert not table.exists() and table.merge(rows_of()).count() == 0 and table.exists()
+    assert rows(table.merge(rows_of(None, 1, 1))) == [(1, 1)]
+    keeps = KeyedTable(store, "null_key", "id", [F.col("n")], keep_null_key=True)
+    assert keeps.merge(rows_of(None, None, 1)).count() == keeps.merge(rows_of(None), replace=True).count() == 2
+
+
 def test_delivery_status_merge_in_batches(spark, small):
     raw = Feeds(spark, small).runner_orders
     table = delivery_status_table(TableStore(spark, "keyed_test"), "status_test")
