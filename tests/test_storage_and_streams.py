@@ -146,6 +146,42 @@ def test_streams_rerun_without_doubling(spark, small):
     spark.conf.unset(jobs.ENVIRONMENT_SETTING)
 
 
+KEPT_STREAMS = {
+    "stream_runner_delivered_counts": "runner_orders", "stream_hourly_pizza_counts": "customer_orders",
+    "stream_loyalty_points": "purchases", "stream_daily_active_cards": "purchases", "stream_latest_ratings": "runner_ratings",
+}
+
+
+def test_streams_go_on_in_a_new_session(spark, small, scratch):
+    """A new session gives the full answer again, without a new file and with one."""
+    root = tempfile.mkdtemp(prefix="feeds-", dir=scratch)
+    for name in schemas.FEEDS:
+        rows_of = spark.read.schema(schemas.FEEDS[name]).parquet(f"{small}/{name}.parquet")
+        (rows_of.limit(300) if name in KEPT_STREAMS.values() else rows_of).write.parquet(f"{root}/{name}.parquet")
+    job = lambda session, name: rows(getattr(jobs, f"{name}_job")(session, root))
+    first = {name: job(spark, name) for name in KEPT_STREAMS}
+    assert all(first.values())
+    assert {name: job(spark.newSession(), name) for name in KEPT_STREAMS} == first
+    for name in set(KEPT_STREAMS.values()):
+        spark.read.parquet(f"{root}/{name}.parquet").limit(40).write.mode("append").parquet(f"{root}/{name}.parquet")
+    again = spark.newSession()
+    assert job(again, "stream_loyalty_points") == rows(jobs.loyalty_points_job(spark, root))
+    assert job(again, "stream_runner_delivered_counts") == rows(jobs.orders_delivered_by_runner_job(spark, root))
+    assert job(again, "stream_latest_ratings") == rows(ratings.ratings_upsert_result(Feeds(spark, root).runner_ratings, Feeds(spark, root).deliveries))
+
+
+def test_a_late_line_corrects_its_alert(spark, scratch):
+    root = tempfile.mkdtemp(prefix="feeds-", dir=scratch)
+    order = lambda time: inline_table(spark, [("1", "5", "1", None, None, f"2021-01-01 {time}:00")], schemas.CUSTOMER_ORDERS)
+    order("10:00").write.parquet(f"{root}/customer_orders.parquet")
+    delivery = [("1", "7", "2021-01-01 10:45:00", "5km", "9", None)]
+    inline_table(spark, delivery, schemas.RUNNER_ORDERS).write.parquet(f"{root}/runner_orders.parquet")
+    for minutes in (45, 75):
+        (alert,) = jobs.stream_slow_pickup_alerts_job(spark, root).collect()
+        assert alert.minutes_late == minutes
+        order("09:30").write.mode("append").parquet(f"{root}/customer_orders.parquet")
+
+
 def test_declared_schema_is_enforced(spark, scratch):
     path = os.path.join(tempfile.mkdtemp(prefix="feeds-", dir=scratch), "menu.parquet")
     spark.createDataFrame([("1", "sushi", "10")], "product_id string, product_name string, price string").write.parquet(path)
