@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola import schemas
-from tavola.plans import cleansing, delivery, ingredients, loyalty, orders, pricing, ratings, reports
+from tavola.plans import cleansing, delivery, forecast, history, ingredients, loyalty, orders, pricing, ratings, receipts, reports, what_if
 from tavola.sources.feeds import Feeds, read_feed
-from tavola.sources.keyed import KeyedTable, source_tag
+from tavola.sources.keyed import source_tag
 from tavola.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -188,6 +188,18 @@ def clean_delivery_types_job(spark, root):
     return cleansing.clean_delivery_types(cleansing.clean_delivery_text(raw))
 
 
+def clean_delivery_types_strict_job(spark, root):
+    """Replace the typed delivery table only if every measure can be read; one row tells the outcome."""
+    raw = Feeds(spark, root).runner_orders
+    unreadable, stored_rows = cleansing.delivery_quarantine(raw).count(), 0
+    if unreadable:
+        log.error("delivery feed: %d unreadable values, the typed table keeps its earlier content", unreadable)
+    else:
+        typed = cleansing.clean_delivery_types(cleansing.clean_delivery_text(raw), strict=True)
+        stored_rows = _store(spark, DELIVERY).replace(typed, "runner_orders_typed").count()
+    return spark.createDataFrame([(not unreadable, unreadable, stored_rows)], "retyped boolean, unreadable bigint, stored_rows bigint")
+
+
 def store_deliveries(spark: SparkSession, runner_orders: DataFrame) -> dict[str, DataFrame]:
     """Write the deliveries table and its quarantine together; report the quarantined count."""
     store = _store(spark, DELIVERY)
@@ -444,6 +456,80 @@ def ratings_delivery_report_job(spark, root):
     return _store(spark, DELIVERY).replace(report, "ratings_delivery_report")
 
 
+def rating_comment_words_job(spark, root):
+    f = Feeds(spark, root)
+    return ratings.rating_comment_words(f.runner_ratings, f.deliveries)
+
+
+# Orders over all feeds.
+
+
+def _delivery_rows(f: Feeds) -> DataFrame:
+    """Cleaned delivery rows with their re-sent copies, for answers that copies don't change."""
+    return cleansing.clean_delivery_types(cleansing.clean_delivery_text(f.runner_orders))
+
+
+def order_history_build_job(spark, root):
+    f = Feeds(spark, root)
+    orders_so_far = history.order_history(f.lines, f.deliveries, f.dispatch_log, f.runner_ratings, f.pizza_prices)
+    return _store(spark, DELIVERY).replace(orders_so_far, "order_history")
+
+
+def order_feeds_reconciliation_job(spark, root):
+    f = Feeds(spark, root)
+    return history.order_feeds_reconciliation(f.lines, _delivery_rows(f), f.dispatch_log, f.runner_ratings)
+
+
+def pickup_wait_breakdown_job(spark, root):
+    f = Feeds(spark, root)
+    return history.pickup_wait_breakdown(f.lines, _delivery_rows(f), f.dispatch_log)
+
+
+def kitchen_load_job(spark, root):
+    f = Feeds(spark, root)
+    return history.kitchen_load(f.lines, f.dispatch_log)
+
+
+def promise_time_table_job(spark, root):
+    f = Feeds(spark, root)
+    orders_so_far = history.order_history(f.lines, f.deliveries, f.dispatch_log, f.runner_ratings, f.pizza_prices)
+    return history.promise_time_table(orders_so_far, f.dispatch_log)
+
+
+def order_receipts_job(spark, root):
+    f = Feeds(spark, root)
+    return receipts.order_receipts(f.lines, _delivery_rows(f), f.pizza_names, f.pizza_toppings, f.pizza_prices)
+
+
+def usual_orders_job(spark, root):
+    f = Feeds(spark, root)
+    return receipts.usual_orders(f.lines, f.pizza_names, f.pizza_recipes, f.pizza_toppings)
+
+
+# Planning.
+
+
+def points_statement_job(spark, root):
+    f = Feeds(spark, root)
+    return loyalty.points_statement(f.purchases, f.menu)
+
+
+def policy_what_if_job(spark, root):
+    f = Feeds(spark, root)
+    return what_if.policy_what_if(f.purchases, f.menu, f.lines, f.deliveries, f.pizza_prices)
+
+
+def topping_demand_forecast_job(spark, root):
+    """Store the daily usage and the errors of the backtest, report these, and return the forecast."""
+    f = Feeds(spark, root)
+    store = _store(spark, DELIVERY)
+    usage = store.replace(forecast.daily_topping_usage(f.lines, f.deliveries, f.pizza_recipes, f.pizza_toppings), "daily_topping_usage")
+    expected = forecast.topping_demand_forecast(usage)
+    errors = store.replace(forecast.backtest_errors(expected), "topping_forecast_errors").first()
+    log.warning("topping forecast: absolute errors of the backtest %.0f, of repeating the last week %.0f", *errors)
+    return expected.drop("repeated")
+
+
 # Reports.
 
 
@@ -636,24 +722,27 @@ def loyalty_batch_run_job(spark, root):
 
 def delivery_batch_run_job(spark, root):
     """Clean both order feeds, compute the order, delivery, ingredient, pricing and rating answers, store each."""
+    from tavola.plans import models, upserts
+
     f = Feeds(spark, root, strict=True)
     store = _store(spark, DELIVERY)
     lines = store.replace(cleansing.clean_customer_orders(f.customer_orders), "customer_orders_clean")
     cleaned = store_deliveries(spark, f.runner_orders)
     d = cleaned["runner_orders_clean"]
-    co, names, recipes, tops, prices = f.customer_orders, f.pizza_names, f.pizza_recipes, f.pizza_toppings, f.pizza_prices
+    status = upserts.delivery_status_table(store, f"delivery_status_{source_tag(root)}")
+    names, recipes, tops, prices = f.pizza_names, f.pizza_recipes, f.pizza_toppings, f.pizza_prices
     results = {
-        "orders_item_count": orders.orders_item_count(co),
-        "orders_unique_count": orders.orders_unique_count(co),
+        "orders_item_count": orders.orders_item_count(lines),
+        "orders_unique_count": orders.orders_unique_count(lines),
         "orders_delivered_by_runner": orders.orders_delivered_by_runner(d),
         "orders_delivered_by_type": orders.orders_delivered_by_type(lines, d, names),
-        "orders_by_customer_type": orders.orders_by_customer_type(co, names),
+        "orders_by_customer_type": orders.orders_by_customer_type(lines, names),
         "orders_max_delivered_size": orders.orders_max_delivered_size(lines, d),
         "orders_change_split": orders.orders_change_split(lines, d),
         "orders_both_changes": orders.orders_both_changes(lines, d),
-        "orders_volume_by_hour": orders.orders_volume_by_hour(co),
-        "orders_volume_by_weekday": orders.orders_volume_by_weekday(co),
-        "orders_volume_by_weekday_orders": orders.orders_volume_by_weekday_orders(co),
+        "orders_volume_by_hour": orders.orders_volume_by_hour(lines),
+        "orders_volume_by_weekday": orders.orders_volume_by_weekday(lines),
+        "orders_volume_by_weekday_orders": orders.orders_volume_by_weekday_orders(lines),
         "delivery_signups_by_week": delivery.delivery_signups_by_week(f.runners),
         "delivery_signups_by_anchored_week": delivery.delivery_signups_by_anchored_week(f.runners),
         "delivery_avg_pickup_minutes": delivery.delivery_avg_pickup_minutes(lines, d),
@@ -666,6 +755,8 @@ def delivery_batch_run_job(spark, root):
         "delivery_success_rate": delivery.delivery_success_rate(d),
         "delivery_success_rate_exact": delivery.delivery_success_rate_exact(d),
         "delivery_feed_validation": cleansing.delivery_feed_validation(f.runner_orders),
+        "delivery_minutes_model": models.delivery_minutes_model(lines, d),
+        "delivery_status_upsert": status.merge(d),
         "delivery_quarantine": cleaned["runner_orders_quarantine"],
         "ingredient_recipes": ingredients.ingredient_recipes(recipes, names, tops),
         "ingredient_extras_ranking": ingredients.ingredient_extras_ranking(lines, tops),

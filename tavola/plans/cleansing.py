@@ -212,3 +212,8 @@ SELECT c.column_name, c.null_count, c.sentinel_count, coalesce(b.n, 0) AS bad_co
        c.total - c.null_count - c.sentinel_count - coalesce(b.n, 0) AS ok_count
 FROM cols c LEFT JOIN bad b USING (column_name)
 """
+
+CLEAN_DELIVERY_TYPES_STRICT_SQL = f"""
+WITH q AS ({DELIVERY_QUARANTINE_SQL}), n AS (SELECT count(*) AS unreadable FROM q)
+SELECT unreadable = 0 AS retyped, unreadable, CASE WHEN unreadable = 0 THEN (SELECT count(*) FROM runner_orders) ELSE 0 END AS stored_rows FROM n
+"""

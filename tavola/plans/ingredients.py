@@ -32,7 +32,7 @@ from tavola.plans.orders import delivered_lines
 COMBO = ["pizza_id", "exclusions", "extras"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on `keys` treating null as an ordinary value; keeps the left key columns."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
@@ -102,12 +102,12 @@ def _section(prefix: str, names) -> F.Column:
     return F.when(F.size(names) > 0, F.concat(F.lit(prefix), F.array_join(names, ", ")))
 
 
-def ingredient_line_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """'Name - Exclude a, b - Extra c' for every line, identical lines kept, toppings in list order."""
+def combo_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """'Name - Exclude a, b - Extra c' as order_item for every distinct (pizza, exclusions, extras) of `lines`."""
     combos = _combos(lines)
-    changes = _null_safe_join(combos, _changes_by_combo(combos, pizza_toppings), COMBO, "left")
+    changes = null_safe_join(combos, _changes_by_combo(combos, pizza_toppings), COMBO, "left")
     entries = F.coalesce("_entries", F.array().cast("array<struct<list:string,pos:int,topping_name:string>>"))
-    labels = _with_pizza_name(changes, pizza_names).select(
+    return _with_pizza_name(changes, pizza_names).select(
         *COMBO,
         F.concat_ws(
             "",
@@ -116,7 +116,12 @@ def ingredient_line_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppi
             _section(" - Extra ", names_in_order(entries, "extras")),
         ).alias("order_item"),
     )
-    return _null_safe_join(lines.select("order_id", *COMBO), labels, COMBO).select("order_id", "order_item")
+
+
+def ingredient_line_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """'Name - Exclude a, b - Extra c' for every line, identical lines kept, toppings in list order."""
+    labels = combo_labels(lines, pizza_names, pizza_toppings)
+    return null_safe_join(lines.select("order_id", *COMBO), labels, COMBO).select("order_id", "order_item")
 
 
 def line_first_two_changes(lines: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -158,10 +163,10 @@ def _ingredient_items(combos: DataFrame, pizza_recipes: DataFrame, pizza_topping
     return items.join(one_name_per_id(pizza_toppings, "topping_id", "topping_name"), "topping_id")
 
 
-def ingredient_line_lists(
+def combo_ingredients(
     lines: DataFrame, pizza_names: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
-    """'Name: 2xBacon, Beef, ...' per line: recipe minus exclusions plus extras, sorted ignoring case."""
+    """'Name: 2xBacon, Beef, ...' as ingredient_list for every distinct (pizza, exclusions, extras) of `lines`."""
     combos = _combos(lines)
     items = _ingredient_items(combos, pizza_recipes, pizza_toppings)
     sorted_names = items.groupBy(*COMBO).agg(
@@ -169,16 +174,23 @@ def ingredient_line_lists(
             "_sorted"
         )
     )
-    listed = _null_safe_join(combos, sorted_names, COMBO, "left")
+    listed = null_safe_join(combos, sorted_names, COMBO, "left")
     names = F.transform(F.coalesce("_sorted", F.array().cast("array<struct<k:string,n:string>>")), lambda e: e["n"])
-    labels = _with_pizza_name(listed, pizza_names).select(
+    return _with_pizza_name(listed, pizza_names).select(
         *COMBO,
         F.concat(F.coalesce("pizza_name", F.lit("")), F.lit(": "), count_labels(names)).alias("ingredient_list"),
     )
-    return _null_safe_join(lines.select("order_id", *COMBO), labels, COMBO).select("order_id", "ingredient_list")
 
 
-def _usage(weighted: DataFrame, extra_keys, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def ingredient_line_lists(
+    lines: DataFrame, pizza_names: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
+) -> DataFrame:
+    """'Name: 2xBacon, Beef, ...' per line: recipe minus exclusions plus extras, sorted ignoring case."""
+    lists = combo_ingredients(lines, pizza_names, pizza_recipes, pizza_toppings)
+    return null_safe_join(lines.select("order_id", *COMBO), lists, COMBO).select("order_id", "ingredient_list")
+
+
+def usage_by(weighted: DataFrame, extra_keys, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Topping use over delivered lines, each line counted once per delivered row of its order (`_copies`)."""
     keys = [*extra_keys, *COMBO]
     combos = weighted.groupBy(*keys).agg(F.sum("_copies").alias("_pairs"))
@@ -193,7 +205,7 @@ def ingredient_usage(
 ) -> DataFrame:
     """Total use of each topping over delivered pizzas, most used first."""
     weighted = delivered_lines(lines, deliveries)
-    return _usage(weighted, [], pizza_recipes, pizza_toppings).orderBy(F.desc("quantity"), F.asc("topping_name"))
+    return usage_by(weighted, [], pizza_recipes, pizza_toppings).orderBy(F.desc("quantity"), F.asc("topping_name"))
 
 
 def monthly_topping_usage(
@@ -202,7 +214,7 @@ def monthly_topping_usage(
     """Use of each topping over delivered pizzas per month of ordering."""
     weighted = delivered_lines(lines, deliveries).where(F.col("order_time").isNotNull())
     weighted = weighted.withColumn("order_month", month_start("order_time"))
-    return _usage(weighted, ["order_month"], pizza_recipes, pizza_toppings)
+    return usage_by(weighted, ["order_month"], pizza_recipes, pizza_toppings)
 
 
 def order_reference_check(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:

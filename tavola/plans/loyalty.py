@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.functions.calendar import month_start
 from tavola.operators.asof import nearest_dated_rows
 from tavola.operators.ranking import keep_group_max, keep_top_ties, numbered, top_k
 
@@ -171,6 +172,26 @@ def loyalty_points(
     )
 
 
+def points_statement(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per card and month with purchases: opening balance, points earned and closing balance.
+
+    Points of undated purchases are in the first opening balance.  Purchases are summed per
+    card and month before the balances run on, so a card has at most one row per month there.
+    """
+    points = _points("price", F.col("product_name").isin(*BONUS_DISHES))
+    months = (
+        priced_purchases(purchases, menu)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("order_date").alias("statement_month"))
+        .agg(F.coalesce(F.sum(points), F.lit(0)).cast("bigint").alias("earned"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("statement_month"))
+    closing = F.sum("earned").over(so_far)
+    return months.withColumn("closing_balance", closing).where(F.col("statement_month").isNotNull()).select(
+        "customer_id", "statement_month", (F.col("closing_balance") - F.col("earned")).alias("opening_balance"), "earned", "closing_balance"
+    )
+
+
 def promo_points(
     purchases: DataFrame,
     menu: DataFrame,
@@ -441,3 +462,12 @@ APPROX_HEAVY_CARDS_SQL = """
 SELECT customer_id, count(*) AS purchases_estimate FROM purchases WHERE customer_id IS NOT NULL
 GROUP BY customer_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM purchases)
 """
+
+POINTS_STATEMENT_SQL = """
+WITH earned AS (SELECT p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE) AS statement_month,
+                       CAST(coalesce(sum(CASE WHEN m.product_name = 'sushi' THEN m.price * 20 ELSE m.price * 10 END), 0) AS BIGINT) AS earned
+                FROM purchases p JOIN menu m USING (product_id) WHERE p.customer_id IS NOT NULL GROUP BY 1, 2),
+running AS (SELECT *, CAST(sum(earned) OVER (PARTITION BY customer_id ORDER BY statement_month NULLS FIRST) AS BIGINT) AS closing_balance FROM earned)
+SELECT customer_id, statement_month, closing_balance - earned AS opening_balance, earned, closing_balance
+FROM running WHERE statement_month IS NOT NULL
+"""

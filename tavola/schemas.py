@@ -46,6 +46,13 @@ RUNNER_ORDERS = _schema(
 RUNNER_RATINGS = _schema(
     ("order_id", LongType()), ("rating", IntegerType()), ("rated_at", TimestampNTZType()), ("comment", StringType())
 )
+DISPATCH_LOG = _schema(
+    ("order_id", LongType()),
+    ("payment", StringType()),
+    ("promised_at", TimestampNTZType()),
+    ("ready_at", TimestampNTZType()),
+    ("quoted_km", DoubleType()),
+)
 PIZZA_NAMES = _schema(("pizza_id", IntegerType()), ("pizza_name", StringType()))
 PIZZA_RECIPES = _schema(("pizza_id", IntegerType()), ("toppings", StringType()))
 PIZZA_TOPPINGS = _schema(("topping_id", IntegerType()), ("topping_name", StringType()))
@@ -69,6 +76,7 @@ FEEDS = {
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
     "runner_ratings": RUNNER_RATINGS,
+    "dispatch_log": DISPATCH_LOG,
     "pizza_names": PIZZA_NAMES,
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_toppings": PIZZA_TOPPINGS,

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 FEED_NAMES = (
-    "purchases menu members runners customer_orders runner_orders runner_ratings "
+    "purchases menu members runners customer_orders runner_orders runner_ratings dispatch_log "
     "pizza_names pizza_recipes pizza_toppings pizza_prices"
 ).split()
 
@@ -30,6 +30,10 @@ def _norm(value, digits: int):
         if math.isnan(value):
             return "nan"
         return float(f"{value:.{digits}g}")
+    if isinstance(value, (list, dict)):  # a Spark row is a tuple, and holds a struct's values like a dict
+        return tuple(_norm(v, digits) for v in (value.values() if isinstance(value, dict) else value))
+    if isinstance(value, tuple):
+        return _norm(list(value), digits)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
     return value

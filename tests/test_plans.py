@@ -11,6 +11,7 @@ ACTING = (
     "ingest_", "clean_customer_orders", "clean_runner_orders", "clean_delivery_types", "delivery_quarantine",
     "sink_", "ratings_table", "ratings_upsert", "ratings_delivery_report", "members_enrolment_merge",
     "stream_", "_model", "customer_segments", "dish_recommendations", "_batch_run",
+    "order_history_build", "topping_demand_forecast",
 )
 PLAIN = sorted(
     name[: -len("_job")]
