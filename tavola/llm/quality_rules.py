@@ -42,7 +42,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     without = lambda pattern: F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     lines = F.array_remove(F.split("text", r"\n(?:[\x20\x09-\x0D]*\n)*"), "")
-    lines = F.filter(lines, lambda x: ~x.rlike(r"^[\x20\x09-\x0D]*$"))
+    lines = F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = plain.select("doc_id", "row", "text", words.alias("words"), lines.alias("lines")).select(
         "doc_id",
         "row",

@@ -28,7 +28,7 @@ from tavola.llm.common import bounded_slices, stored, table
 
 KINDS = ("assign", "access", "hex", "random")
 #: A name, a sign and a value; the value counts from 6 characters.
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 #: An unbroken string; it may be the value of NAME=value.

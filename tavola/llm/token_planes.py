@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.llm.common import bounded_slices, byte_table, coded_words, shared_folder, strings, table
+from tavola.llm.common import bounded_slices, coded_words, shared_folder, strings, table
 
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids int, doc_ids array<long>, doc_rows array<long>, "
@@ -55,8 +55,8 @@ def from_planes(planes: list[bytes], n: int, bits: bool) -> np.ndarray:
     return np.ascontiguousarray(np.vstack(rows).T).view("<u4").ravel()
 
 
-#: Splits at blanks and line feeds; the tokenizer drops all white space.
-LINE_TABLE = byte_table(b" \n")
+#: Splits at blanks and line feeds; the tokenizer drops all white space, and changes letters itself.
+LINE_TABLE = bytes.maketrans(b"\n", b" ")
 #: Marks that may follow a word and never share an id with its letters.
 ENDINGS = ".,;:!?#$%&*|"
 
@@ -103,9 +103,9 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and the number of ids of each; null counts as empty."""
         codes, distinct, counts = coded_words(texts, LINE_TABLE)
-        stems = pc.utf8_lower(pc.utf8_rtrim(distinct, ENDINGS))
-        plain = pc.match_substring_regex(stems, "^[a-zß-öø-ÿ]+$")
-        stems = pc.if_else(plain, stems, distinct)
+        stems = pc.utf8_rtrim(distinct, ENDINGS)
+        plain = pc.match_substring_regex(stems, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+        stems = pc.if_else(plain, pc.utf8_lower(stems), distinct)
         if len(self.slots) > self.most:
             self.forget()
         words, units, is_plain = map(strings, (distinct, stems, plain))
