@@ -28,7 +28,7 @@ ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
 #: What a list of positions is for.
 REPEAT, CLOSER = 1, 2
-RECORDS = np.dtype([("rank", "<u8"), ("name", "<u4"), ("doc", "<i8"), ("start", "<i4"), ("size", "<i4")])
+RECORDS = np.dtype([("rank", "<u8"), ("name", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
 
 def join_ranks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,7 +81,7 @@ def blocks(body: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, .
     first, last = starts[new], starts[new] + count - 1
     whole = lambda at: join_ranks(rank[at], rank[at + size - half])
     name = join_ranks(join_ranks(whole(first), whole(last)), (anchor[new] - first + (count << 20)).astype(np.uint64))
-    return first, count, rank[anchor[new]], name >> np.uint64(32)
+    return first, count, rank[anchor[new]], name
 
 
 def packed(records: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -182,7 +182,7 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                 rank = ranks(np.frombuffer(text.as_py().encode(), np.uint8), half)
                 records = np.zeros(len(starts), RECORDS)
                 records["rank"], records["doc"], records["start"], records["size"] = join_ranks(rank[starts], rank[starts + size - half]), doc_id.as_py(), starts, 1
-                records["name"] = rank[starts] >> np.uint64(32)
+                records["name"] = rank[starts]
                 out.append(records)
             yield from packed(np.concatenate(out), buckets)
 
