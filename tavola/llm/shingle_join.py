@@ -11,7 +11,7 @@ A large group of near copies would still fill its columns with pairs.  Sets are
 first compared with a few hubs, found by min-hash, and follow one of them.  Two
 followers of a hub that are similar to each other are either both similar to the hub, and
 then connected already, or share a shingle in which they differ from it.  So followers of
-one hub meet in columns of such differences, which are short, and not in the product.
+one hub meet in columns of such differences, rarest first, and not in the product.
 Sets that follow no or another hub are measured against the hub as well, and the triangle
 inequality rules out most of its followers for them.
 """
@@ -171,8 +171,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     frequent = np.zeros(0, np.uint64)
     for _ in range(2):  # the second look finds columns that were behind frequent ones
         columns = describe_sets(docs, share, width, frequent).select("key", F.explode("prefix").alias("column")).groupBy("column").agg(F.count("*").alias("n"))
-        found = columns.where(F.col("n") > FREQUENT).orderBy("n", "column").limit(MOST_FREQUENT).collect()
-        new = np.array([x[0] for x in found], np.int64).view(np.uint64)
+        found = columns.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "column").limit(MOST_FREQUENT).toArrow()
+        new = found["column"].to_numpy()[::-1].copy().view(np.uint64)
         frequent = np.concatenate([frequent[~np.isin(frequent, new)], new])[-MOST_FREQUENT:]
     sets = stored(describe_sets(docs, share, width, frequent, HUBS), "shingle-sets")
 
@@ -220,17 +220,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     product = overlap.where(F.col("met") + most_left >= needed).select("a", "b")
 
     # Followers of one hub: they differ from each other in what only one of them differs from the hub in.
-    # Shingles in which a single follower differs can't be shared, which rules out most pairs by size.
+    # As in the product, two that are similar meet in their first differences, and those of many followers come last.
     apart = nodes.where("differ is not null").select("hub", "key", "n", "component", F.size("differ").alias("d"), F.explode("differ").alias("column"))
-    apart = apart.join(apart.groupBy("hub", "column").agg(F.count("*").alias("followers")).where("followers > 1").drop("followers"), ["hub", "column"])
-    apart = stored(apart.join(apart.groupBy("key").agg(F.count("*").alias("s")), "key"), "differences")
+    apart = apart.join(apart.groupBy("hub", "column").agg(F.count("*").alias("followers")), ["hub", "column"])
+    most_apart = F.floor(F.first("n") * (100 - percent) / percent + 1e-6).cast("int")
+    first = F.slice(F.array_sort(F.collect_list(F.struct("followers", "column"))), F.lit(1), most_apart + 1)
+    # Shingles in which a single follower differs can't be shared, which rules out most pairs by size.
+    apart = apart.groupBy("hub", "key").agg(*[F.first(c).alias(c) for c in ("n", "component", "d")], F.count_if(F.col("followers") > 1).alias("s"), first.alias("first"))
+    apart = stored(apart.withColumn("column", F.explode(F.filter("first", lambda x: x["followers"] > 1)["column"])).drop("first"), "differences")
     linked = hub_links.select(F.col("a").alias("hub"), F.col("b").alias("key"))
     x, y = (side.select("hub", "column", *[F.col(c).alias(c[0] + k) for c in ("key", "n", "component", "d", "s")]) for k, side in (("x", apart.join(linked, ["hub", "key"], "left_anti")), ("y", apart)))
     least = F.col("dx") - F.col("sx") + F.col("dy") - F.col("sy") + F.abs(F.col("sx") - F.col("sy"))
     alike = lambda difference: 100 * (F.col("nx") + F.col("ny") - difference) >= percent * (F.col("nx") + F.col("ny") + difference)
-    followers = x.join(y, ["hub", "column"]).where((F.col("cx") != F.col("cy")) & alike(least)).groupBy("kx", "ky")
-    followers = followers.agg(F.count("*").alias("same"), *[F.first(c).alias(c) for c in ("nx", "ny", "dx", "dy")])
-    followers = followers.where(alike(F.col("dx") + F.col("dy") - 2 * F.col("same"))).select(F.col("kx").alias("a"), F.col("ky").alias("b"))
+    followers = x.join(y, ["hub", "column"]).where((F.col("cx") != F.col("cy")) & alike(least)).select("kx", "ky", "nx", "ny").distinct()
+    of = lambda side: nodes.select(F.col("key").alias(f"k{side}"), F.col("differ").alias(f"differ_{side}"))
+    difference = F.size("differ_x") + F.size("differ_y") - 2 * F.size(F.array_intersect("differ_x", "differ_y"))
+    followers = followers.join(of("x"), "kx").join(of("y"), "ky").where(alike(difference)).select(F.col("kx").alias("a"), F.col("ky").alias("b"))
     more = compared(docs, sets, product, width).where(similar(percent)).select("a", "b").unionByName(followers)
 
     groups = components(hub_links.unionByName(more))
