@@ -71,7 +71,7 @@ def numbered(texts: DataFrame) -> DataFrame:
     """The `text` column in slices: hashes and shapes of the distinct words, and for each word in turn, ends included, its index into these."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, 4 << 20):
             codes, words, _ = with_ends(batch.column(0))
             # All first bytes of the codes, then all second ones and so on: most high bytes are 0 and compress well.
             parts = hashes(words), shape(words).astype(np.int8), codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T
@@ -196,14 +196,13 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
             before, kind = np.concatenate([kind[-1:], kind[codes[:-1]]]), kind[codes]
             at = np.flatnonzero(number[codes] >= 0)  # an end follows each of these
             row = number[codes[at]] * 2 * size
-            cells = np.bincount(np.concatenate([row + before[at], row + size + kind[at + 1]]), minlength=len(free) * 2 * size)
-            used = np.flatnonzero(cells)
+            used, cells = np.unique(np.concatenate([row + before[at], row + size + kind[at + 1]]), return_counts=True)
             each = np.bincount(used // (2 * size), minlength=len(free)).astype(np.int16)
             new = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(free)])
             ends, rows = np.concatenate([[0], np.cumsum(each, dtype=np.int64)]), []
             for low, high in zip(new, np.append(new[1:], len(free))):
-                some = used[ends[low] : ends[high]]
-                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), (some % (2 * size)).astype(np.int16).tobytes(), cells[some].astype(np.int32).tobytes()))
+                some = slice(ends[low], ends[high])
+                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), (used[some] % (2 * size)).astype(np.int16).tobytes(), cells[some].astype(np.int32).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "words", "each", "beside", "n"])
 
