@@ -176,7 +176,8 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
     `pairs` counts the bigrams of the present classes.
     """
     spark, size = slices.sparkSession, len(pairs)
-    classes, buckets = size - SHAPES - 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A bucket's counts are held at once, in about 1.5 kB a word.
+    classes, buckets = size - SHAPES - 1, max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), len(known) // 20_000)
     shared = spark.sparkContext.broadcast((known, kinds, fixed))
     # What one more word before or after a class adds to the likelihood, and what its growth takes away.
     gain = np.log(pairs + 0.1)
@@ -273,7 +274,7 @@ def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, kinds, counted, base, emit, step = model.value
         key = TaskContext.get().partitionId() << 36
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, 2 << 20):
             codes, words, sizes = with_ends(batch.column(1))
             shapes, words = shape(words), hashes(words)
             kind_of, at = units_of(known, kinds, words, shapes, size), places(counted, words)
