@@ -67,15 +67,24 @@ def with_ends(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return codes, pa.concat_arrays([words, pa.array([END], words.type)]), sizes + 1
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on: most high bytes are 0 and compress well."""
+    return numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(planes: bytes) -> np.ndarray:
+    """The numbers that `to_bytes` wrote."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def numbered(texts: DataFrame) -> DataFrame:
     """The `text` column in slices: hashes and shapes of the distinct words, and for each word in turn, ends included, its index into these."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, 4 << 20):
             codes, words, _ = with_ends(batch.column(0))
-            # All first bytes of the codes, then all second ones and so on: most high bytes are 0 and compress well.
-            parts = hashes(words), shape(words).astype(np.int8), codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], names=["words", "shapes", "codes"])
+            parts = hashes(words).tobytes(), shape(words).astype(np.int8).tobytes(), to_bytes(codes)
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in parts], names=["words", "shapes", "codes"])
 
     return texts.select("text").mapInArrow(number, "words binary, shapes binary, codes binary")
 
@@ -84,8 +93,8 @@ def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
     """Hashes, shapes and codes of each row of `numbered`."""
     for batch in batches:
         for row in zip(*batch.columns):
-            words, shapes, planes = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.int64, np.int8, np.uint8)))
-            yield words, shapes, np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
+            words, shapes, codes = (x.as_buffer() for x in row)
+            yield np.frombuffer(words, np.int64), np.frombuffer(shapes, np.int8), from_bytes(codes)
 
 
 def word_counts(slices: DataFrame) -> DataFrame:
@@ -203,13 +212,15 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
             ends, rows = np.concatenate([[0], np.cumsum(each, dtype=np.int64)]), []
             for low, high in zip(new, np.append(new[1:], len(free))):
                 some = slice(ends[low], ends[high])
-                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), (used[some] % (2 * size)).astype(np.int16).tobytes(), cells[some].astype(np.int32).tobytes()))
+                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), to_bytes(used[some] % (2 * size)), to_bytes(cells[some])))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "words", "each", "beside", "n"])
 
     def move(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = zip(*(row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[1:]))))
-        words, each, beside, n = (np.frombuffer(b"".join(x), kind) for x, kind in zip(columns, (np.int64, np.int16, np.int16, np.int32)))
+        words, each, beside, n = columns
+        words, each = np.frombuffer(b"".join(words), np.int64), np.frombuffer(b"".join(each), np.int16)
+        beside, n = (np.concatenate([from_bytes(x) for x in some]) for some in (beside, n))
         words, row = np.unique(words, return_inverse=True)
         sums = np.bincount(np.repeat(row, each) * 2 * size + beside, n, len(words) * 2 * size).reshape(-1, 2 * size)
         value = sums @ gains - sums[:, :size].sum(axis=1, keepdims=True) * growth
