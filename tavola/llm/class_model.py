@@ -200,8 +200,8 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
             bucket = (words[free].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             free, bucket = free[order], bucket[order]
-            # 32 bits are enough for the cells of a slice, and keep the worker small.
-            number = np.full(len(words), -1, np.int32)
+            # 32 bits are enough for the cells of all but huge slices, and keep the worker small.
+            number = np.full(len(words), -1, np.int32 if len(words) * 2 * size < 2**31 else np.int64)
             number[free] = np.arange(len(free))
             kind = units_of(known, kinds, words, shapes, size).astype(np.int32)
             before, kind = np.concatenate([kind[-1:], kind[codes[:-1]]]), kind[codes]
