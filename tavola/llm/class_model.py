@@ -131,8 +131,9 @@ def unit_bigrams(slices: DataFrame, known: np.ndarray, unit_of: np.ndarray, unit
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["row", "counts"])
 
     out, kind = np.zeros((units, units)), "row int, counts binary"
-    for row, counts in slices.mapInArrow(count, kind).groupBy("row").applyInArrow(add, kind).toLocalIterator():
-        out[row] = np.frombuffer(counts, np.int64)
+    sums = slices.mapInArrow(count, kind).groupBy("row").applyInArrow(add, kind).toArrow()  # at most 8 * units**2 bytes
+    for row, counts in zip(sums["row"].to_pylist(), sums["counts"]):
+        out[row] = np.frombuffer(counts.as_buffer(), np.int64)
     return out
 
 
@@ -185,8 +186,8 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
     `pairs` counts the bigrams of the present classes.
     """
     spark, size = slices.sparkSession, len(pairs)
-    # A bucket's counts are held at once, in about 1.5 kB a word.
-    classes, buckets = size - SHAPES - 1, max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), len(known) // 20_000)
+    # Each bucket takes the words at `width` places of `known`.  Its counts are held at once, in about 1.5 kB a word.
+    classes, width = size - SHAPES - 1, min(20_000, len(known) // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1)
     shared = spark.sparkContext.broadcast((known, kinds, fixed))
     # What one more word before or after a class adds to the likelihood, and what its growth takes away.
     gain = np.log(pairs + 0.1)
@@ -196,10 +197,10 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, kinds, fixed = shared.value
         for words, shapes, codes in slices_of(batches):
-            free = np.flatnonzero((places(known, words) >= 0) & (places(fixed, words) < 0))
-            bucket = (words[free].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            free, bucket = free[order], bucket[order]
+            at = places(known, words)
+            free = np.flatnonzero((at >= 0) & (places(fixed, words) < 0))
+            free = free[np.argsort(at[free])]
+            bucket, place = np.divmod(at[free], width)
             # 32 bits are enough for the cells of all but huge slices, and keep the worker small.
             number = np.full(len(words), -1, np.int32 if len(words) * 2 * size < 2**31 else np.int64)
             number[free] = np.arange(len(free))
@@ -213,23 +214,22 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
             ends, rows = np.concatenate([[0], np.cumsum(each, dtype=np.int64)]), []
             for low, high in zip(new, np.append(new[1:], len(free))):
                 some = slice(ends[low], ends[high])
-                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), to_bytes(used[some] % (2 * size)), to_bytes(cells[some])))
+                rows.append((int(bucket[low]), to_bytes(np.diff(place[low:high], prepend=0)), each[low:high].tobytes(), to_bytes(used[some] % (2 * size)), to_bytes(cells[some])))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "words", "each", "beside", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "steps", "each", "beside", "n"])
 
     def move(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = zip(*(row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[1:]))))
-        words, each, beside, n = columns
-        words, each = np.frombuffer(b"".join(words), np.int64), np.frombuffer(b"".join(each), np.int16)
+        steps, each, beside, n = zip(*(row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[1:]))))
+        place, each = np.concatenate([np.cumsum(from_bytes(x)) for x in steps]), np.frombuffer(b"".join(each), np.int16)
         beside, n = (np.concatenate([from_bytes(x) for x in some]) for some in (beside, n))
-        words, row = np.unique(words, return_inverse=True)
-        sums = np.bincount(np.repeat(row, each) * 2 * size + beside, n, len(words) * 2 * size).reshape(-1, 2 * size)
+        there, row = np.unique(place, return_inverse=True)
+        sums = np.bincount(np.repeat(row, each) * 2 * size + beside, n, len(there) * 2 * size).reshape(-1, 2 * size)
         value = sums @ gains - sums[:, :size].sum(axis=1, keepdims=True) * growth
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(value.argmax(axis=1).astype(np.int16))], names=["word", "kind"])
+        yield pa.RecordBatch.from_arrays([pa.array(key[0].as_py() * width + there), pa.array(value.argmax(axis=1).astype(np.int16))], names=["place", "kind"])
 
-    moved = slices.mapInArrow(gather, "bucket long, words binary, each binary, beside binary, n binary").groupBy("bucket").applyInArrow(move, "word long, kind short").toArrow()
+    moved = slices.mapInArrow(gather, "bucket long, steps binary, each binary, beside binary, n binary").groupBy("bucket").applyInArrow(move, "place long, kind short").toArrow()
     out = kinds.copy()
-    out[places(known, moved["word"].to_numpy())] = moved["kind"].to_numpy()
+    out[moved["place"].to_numpy()] = moved["kind"].to_numpy()
     return out
 
 
