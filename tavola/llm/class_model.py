@@ -8,7 +8,7 @@ seen once stand for unseen words, and share classes with them by their shape (en
 script).  A word's probability is that of its class after the previous word's class, times
 its share of the class.
 
-The training texts are turned into numbers once, and words are known by 64-bit hashes.  The
+The texts are turned into numbers once, and words are known by 64-bit hashes.  The
 class of every word that has one is sent to the tasks, at 10 bytes a word.  Counts are sent
 for a fixed number of words; the other words of a document meet theirs in a join.
 """
@@ -77,24 +77,31 @@ def from_bytes(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
-def numbered(texts: DataFrame) -> DataFrame:
-    """The `text` column in slices: hashes and shapes of the distinct words, and for each word in turn, ends included, its index into these."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """The texts of `docs` (doc_id, text, training) in slices, which hold training texts only or none.
+
+    Each slice has the hashes and shapes of its distinct words; for each word in turn, ends
+    included, its index into these; and the id and number of words of each text.
+    """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, 4 << 20):
-            codes, words, _ = with_ends(batch.column(0))
-            parts = hashes(words).tobytes(), shape(words).astype(np.int8).tobytes(), to_bytes(codes)
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in parts], names=["words", "shapes", "codes"])
+            for training in True, False:
+                part = batch.filter(pc.equal(batch.column(2), training))
+                if part.num_rows:
+                    codes, words, sizes = with_ends(part.column(1))
+                    parts = hashes(words).tobytes(), shape(words).astype(np.int8).tobytes(), to_bytes(codes), to_bytes(sizes)
+                    ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0))
+                    yield pa.RecordBatch.from_arrays([pa.array([training]), *[pa.array([x], pa.binary()) for x in parts], ids], names=["training", "words", "shapes", "codes", "sizes", "ids"])
 
-    return texts.select("text").mapInArrow(number, "words binary, shapes binary, codes binary")
+    return docs.select("doc_id", "text", "training").mapInArrow(number, "training boolean, words binary, shapes binary, codes binary, sizes binary, ids array<long>")
 
 
-def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashes, shapes and codes of each row of `numbered`."""
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Hashes, shapes and codes of each row of `numbered`, and its other columns as they are."""
     for batch in batches:
-        for row in zip(*batch.columns):
-            words, shapes, codes = (x.as_buffer() for x in row)
-            yield np.frombuffer(words, np.int64), np.frombuffer(shapes, np.int8), from_bytes(codes)
+        for words, shapes, codes, *others in zip(*batch.columns):
+            yield np.frombuffer(words.as_buffer(), np.int64), np.frombuffer(shapes.as_buffer(), np.int8), from_bytes(codes.as_buffer()), *others
 
 
 def word_counts(slices: DataFrame) -> DataFrame:
@@ -243,7 +250,8 @@ def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged:
     first, and all others that occur twice or more join their classes in `rounds`; the
     counts of `broadcast` frequent words are sent to the tasks.
     """
-    slices = stored(numbered(docs.where(training)), "numbered-words")
+    texts = stored(numbered(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))), "numbered-words")
+    slices = texts.where("training").select("words", "shapes", "codes")
     counts = stored(word_counts(slices), "word-counts")
     once = F.when(F.col("n") < LEAST, F.col("n"))
     totals = counts.where(F.col("word") != END_HASH).groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.sum(once).alias("held"), F.count(once).alias("rare")).collect()
@@ -286,30 +294,34 @@ def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, kinds, counted, base, emit, step = model.value
         key = TaskContext.get().partitionId() << 36
-        for batch in bounded_slices(batches, 2 << 20):
-            codes, words, sizes = with_ends(batch.column(1))
-            shapes, words = shape(words), hashes(words)
+        for words, shapes, codes, sizes, ids in slices_of(batches):
             kind_of, at = units_of(known, kinds, words, shapes, size), places(counted, words)
             there = at >= 0
             value = np.where(there, [base[at], emit[at]], 0.0) if len(counted) else np.zeros((2, len(words)))
-            first, kind = np.cumsum(sizes) - sizes, kind_of[codes]
-            before = np.concatenate([kind_of[-1:], kind[:-1]])
-            sums = [np.add.reduceat(x, first) for x in (there[codes].astype(np.int64), value[0][codes], value[1][codes] + step[before, kind])]
-            keys = key + np.arange(len(sizes))
-            key += len(sizes)
-            # One row for each text, dealt out by its key, and one for each of its words still to be looked up.
-            yield rows_of(keys, batch.column(0), keys * 0x9E3779B97F4A7C1, pa.nulls(len(keys), pa.int32()), sizes, *sums)
-            far = np.flatnonzero(~there[codes])
-            pair, times = np.unique(np.repeat(np.arange(len(sizes)), sizes)[far] * len(words) + codes[far], return_counts=True)
-            if len(pair):
-                doc, word = np.divmod(pair, len(words))
-                none = np.zeros(len(pair))
-                yield rows_of(keys[doc], pa.nulls(len(pair), pa.int64()), words[word], kind_of[word].astype(np.int32), times, none.astype(np.int64), none, none)
+            sizes = from_bytes(sizes.as_buffer()).astype(np.int64)
+            ends = np.cumsum(sizes)
+            # Some texts at a time, so that the arrays of their words stay small.
+            new = np.flatnonzero(np.diff(ends >> 18, prepend=-1))
+            for low, high in zip(new, np.append(new[1:], len(sizes))):
+                some, lengths = codes[ends[low] - sizes[low] : ends[high - 1]], sizes[low:high]
+                first, kind = np.cumsum(lengths) - lengths, kind_of[some]
+                before = np.concatenate([kind_of[-1:], kind[:-1]])
+                sums = [np.add.reduceat(x, first) for x in (there[some].astype(np.int64), value[0][some], value[1][some] + step[before, kind])]
+                keys = key + np.arange(len(lengths))
+                key += len(lengths)
+                # One row for each text, dealt out by its key, and one for each of its words still to be looked up.
+                yield rows_of(keys, ids.values[low:high], keys * 0x9E3779B97F4A7C1, pa.nulls(len(keys), pa.int32()), lengths, *sums)
+                far = np.flatnonzero(~there[some])
+                pair, times = np.unique(np.repeat(np.arange(len(lengths)), lengths)[far] * len(words) + some[far], return_counts=True)
+                if len(pair):
+                    doc, word = np.divmod(pair, len(words))
+                    none = np.zeros(len(pair))
+                    yield rows_of(keys[doc], pa.nulls(len(pair), pa.int64()), words[word], kind_of[word].astype(np.int32), times, none.astype(np.int64), none, none)
 
     def rows_of(*columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=["key", "doc_id", "word", "kind", "times", "known", "base", "score"])
 
-    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "key long, doc_id long, word long, kind int, times long, known long, base double, score double")
+    parts = texts.select("words", "shapes", "codes", "sizes", "ids").mapInArrow(score, "key long, doc_id long, word long, kind int, times long, known long, base double, score double")
     by_kind = lambda values: F.element_at(F.array(*[F.lit(float(x)) for x in values]), F.col("kind") + 1)
     seen, summary = F.col("seen").isNotNull(), F.col("kind").isNull()
     looked_up = lambda value: F.when(summary, F.lit(0.0)).otherwise(F.col("times") * F.log10(value))
