@@ -2,20 +2,20 @@
 
 The most frequent words are put into classes by exchange clustering: each word in turn
 moves to the class that raises the likelihood of the class bigrams most, until few move.
-All other words that occur more than once follow in rounds: Spark sums the classes before
-and after each word, and the word moves to the class that makes these likeliest.  Words
-seen once stand for unseen words, and share classes with them by their shape (ending and
-script).  A word's probability is that of its class after the previous word's class, times
-its share of the class.
-
-The training texts are turned into numbers once, and words are known by 64-bit hashes.  The
-class of every word that has one is sent to the tasks, at 10 bytes a word.  Counts are sent
-for a fixed number of words; the other words of a document meet theirs in a join.
+All other words that occur more than once follow: Spark sums the classes before and after
+each word, and the word moves to the class that makes these likeliest.  Words seen once
+stand for unseen words, and share classes with them by their shape (ending and script).  A
+word's probability is that of its class after the previous word's class, times its share of
+the class.
+
+The texts are turned into numbers once, in slices, and words are known by 64-bit hashes.
+Classes and counts are sent to the tasks for a fixed number of frequent words; all others
+stay in a table, and each slice gets those of its own words from a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -77,48 +77,54 @@ def from_bytes(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
-def numbered(texts: DataFrame) -> DataFrame:
-    """The `text` column in slices: hashes and shapes of the distinct words, and for each word in turn, ends included, its index into these."""
+def numbered(docs: DataFrame, training: Column) -> DataFrame:
+    """The texts of `docs` (doc_id, text) as numbers, in slices with an id each.
+
+    A slice has the hashes and shapes of its distinct words, and for each word in turn, ends
+    included, its index into these.  Texts to learn from come first: `trained` words in all.
+    """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = TaskContext.get().partitionId() << 36
         for batch in bounded_slices(batches, 4 << 20):
-            codes, words, _ = with_ends(batch.column(0))
-            parts = hashes(words).tobytes(), shape(words).astype(np.int8).tobytes(), to_bytes(codes)
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in parts], names=["words", "shapes", "codes"])
+            learned = batch.column(2).to_numpy(zero_copy_only=False)
+            batch = batch.take(pa.array(np.argsort(~learned, kind="stable")))
+            codes, words, sizes = with_ends(batch.column(1))
+            ids = pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), batch.column(0))
+            parts = hashes(words).tobytes(), shape(words).astype(np.int8).tobytes(), to_bytes(codes), to_bytes(sizes)
+            numbers = key, int(sizes[: learned.sum()].sum()), len(words)
+            key += 1
+            yield pa.RecordBatch.from_arrays([*(pa.array([x]) for x in (*numbers, *parts)), ids], names=["slice", "trained", "distinct", "words", "shapes", "codes", "sizes", "ids"])
 
-    return texts.select("text").mapInArrow(number, "words binary, shapes binary, codes binary")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)))
+    return rows.mapInArrow(number, "slice long, trained long, distinct long, words binary, shapes binary, codes binary, sizes binary, ids array<long>")
 
 
-def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashes, shapes and codes of each row of `numbered`."""
+def learned_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes, shapes and the codes to learn from of each row of `numbered`."""
     for batch in batches:
-        for row in zip(*batch.columns):
-            words, shapes, codes = (x.as_buffer() for x in row)
-            yield np.frombuffer(words, np.int64), np.frombuffer(shapes, np.int8), from_bytes(codes)
+        for trained, words, shapes, codes in zip(*(batch[x] for x in ("trained", "words", "shapes", "codes"))):
+            yield np.frombuffer(words.as_buffer(), np.int64), np.frombuffer(shapes.as_buffer(), np.int8), from_bytes(codes.as_buffer())[: trained.as_py()]
 
 
 def word_counts(slices: DataFrame) -> DataFrame:
     """How often each word occurs in `slices`, and its shape."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, shapes, codes in slices_of(batches):
+        for words, shapes, codes in learned_words(batches):
             n = np.bincount(codes, minlength=len(words))
             yield pa.RecordBatch.from_arrays([pa.array(x[n > 0]) for x in (words, shapes, n)], names=["word", "shape", "n"])
 
     return slices.mapInArrow(count, "word long, shape byte, n long").groupBy("word").agg(F.first("shape").alias("shape"), F.sum("n").alias("n"))
 
 
-def unit_bigrams(slices: DataFrame, known: np.ndarray, unit_of: np.ndarray, units: int) -> np.ndarray:
-    """How often each unit follows each other one; words outside `known` have the unit of their shape, the last ones."""
-    shared = slices.sparkSession.sparkContext.broadcast((known, unit_of))
+def bigrams(rows: DataFrame, sequences: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], units: int) -> np.ndarray:
+    """How often each unit follows each other one in the `sequences` of `rows`; each sequence ends with an end, and begins after one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(units * units, np.int64)
-        for words, shapes, codes in slices_of(batches):
-            unit = units_of(*shared.value, words, shapes, units)
-            end = unit[-1]  # the end word is the last of each slice
-            unit = unit[codes]
-            total += np.bincount(np.concatenate([[end], unit[:-1]]) * units + unit, minlength=units * units)
+        for unit in sequences(batches):
+            total += np.bincount(np.concatenate([unit[-1:], unit[:-1]]).astype(np.int64) * units + unit, minlength=units * units)
         for row, counts in enumerate(total.reshape(units, units)):
             if counts.any():
                 yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([counts.tobytes()])], names=["row", "counts"])
@@ -131,11 +137,18 @@ def unit_bigrams(slices: DataFrame, known: np.ndarray, unit_of: np.ndarray, unit
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["row", "counts"])
 
     out, kind = np.zeros((units, units)), "row int, counts binary"
-    for row, counts in slices.mapInArrow(count, kind).groupBy("row").applyInArrow(add, kind).toLocalIterator():
-        out[row] = np.frombuffer(counts, np.int64)
+    added = rows.mapInArrow(count, kind).groupBy("row").applyInArrow(add, kind).toArrow()
+    for row, counts in zip(*added.columns):
+        out[row.as_py()] = np.frombuffer(counts.as_buffer(), np.int64)
     return out
 
 
+def unit_bigrams(slices: DataFrame, known: np.ndarray, unit_of: np.ndarray, units: int) -> np.ndarray:
+    """`bigrams` of the units of words; words outside `known` have the unit of their shape, the last ones."""
+    shared = slices.sparkSession.sparkContext.broadcast((known, unit_of))
+    return bigrams(slices, lambda batches: (units_of(*shared.value, words, shapes, units)[codes] for words, shapes, codes in learned_words(batches)), units)
+
+
 def units_of(known: np.ndarray, unit_of: np.ndarray, words: np.ndarray, shapes: np.ndarray, units: int) -> np.ndarray:
     """The unit of each word: that in `unit_of` if it is known, else that of its shape."""
     at = places(known, words)
@@ -179,32 +192,34 @@ def exchange(bigrams: np.ndarray, free: int, classes: int, sweeps: int = 8) -> n
     return of
 
 
-def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """`kinds`, the classes of the words `known`, after each word that isn't `fixed` moved to its likeliest class.
+def likeliest(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: np.ndarray, pairs: np.ndarray, rest: bool, buckets: int) -> DataFrame:
+    """The likeliest class (`kind`) and the count `n` of words, by the classes `kinds` of the `known` words beside them.
 
-    `pairs` counts the bigrams of the present classes.
+    With `rest` these are all words that aren't known, else the known ones that aren't `fixed`.
+    Words that occur less than `LEAST` times get the class of their shape.  `pairs` counts the
+    bigrams of the present classes.
     """
-    spark, size = slices.sparkSession, len(pairs)
-    # A bucket's counts are held at once, in about 1.5 kB a word.
-    classes, buckets = size - SHAPES - 1, max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), len(known) // 20_000)
-    shared = spark.sparkContext.broadcast((known, kinds, fixed))
+    size = len(pairs)
+    classes = size - SHAPES - 1
+    shared = slices.sparkSession.sparkContext.broadcast((known, kinds, fixed))
     # What one more word before or after a class adds to the likelihood, and what its growth takes away.
     gain = np.log(pairs + 0.1)
-    gains = np.concatenate([gain[:, :classes], gain[:classes].T])
-    growth = (np.log(pairs.sum(axis=0) + 1) + np.log(pairs.sum(axis=1) + 1))[:classes]
+    gains = np.concatenate([gain[:, :classes], gain[:classes].T]).astype(np.float32)
+    growth = (np.log(pairs.sum(axis=0) + 1) + np.log(pairs.sum(axis=1) + 1))[:classes].astype(np.float32)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, kinds, fixed = shared.value
-        for words, shapes, codes in slices_of(batches):
-            free = np.flatnonzero((places(known, words) >= 0) & (places(fixed, words) < 0))
+        for words, shapes, codes in learned_words(batches):
+            there = places(known, words) >= 0
+            free = np.flatnonzero((np.bincount(codes, minlength=len(words)) > 0) & (~there if rest else there & (places(fixed, words) < 0)))
             bucket = (words[free].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             free, bucket = free[order], bucket[order]
             # 32 bits are enough for the cells of all but huge slices, and keep the worker small.
             number = np.full(len(words), -1, np.int32 if len(words) * 2 * size < 2**31 else np.int64)
             number[free] = np.arange(len(free))
-            kind = units_of(known, kinds, words, shapes, size).astype(np.int32)
-            before, kind = np.concatenate([kind[-1:], kind[codes[:-1]]]), kind[codes]
+            kind = units_of(known, kinds, words, shapes, size).astype(np.int32)[codes]
+            before = np.concatenate([kind[-1:], kind[:-1]])
             at = np.flatnonzero(number[codes] >= 0)  # an end follows each of these
             row = number[codes[at]] * 2 * size
             used, cells = np.unique(np.concatenate([row + before[at], row + size + kind[at + 1]]), return_counts=True)
@@ -212,120 +227,124 @@ def reassigned(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: n
             new = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(free)])
             ends, rows = np.concatenate([[0], np.cumsum(each, dtype=np.int64)]), []
             for low, high in zip(new, np.append(new[1:], len(free))):
-                some = slice(ends[low], ends[high])
-                rows.append((int(bucket[low]), words[free[low:high]].tobytes(), each[low:high].tobytes(), to_bytes(used[some] % (2 * size)), to_bytes(cells[some])))
+                some, cut = free[low:high], slice(ends[low], ends[high])
+                rows.append((int(bucket[low]), words[some].tobytes(), shapes[some].tobytes(), each[low:high].tobytes(), to_bytes(used[cut] % (2 * size)), to_bytes(cells[cut])))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "words", "each", "beside", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "words", "shapes", "each", "beside", "n"])
 
-    def move(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = zip(*(row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[1:]))))
-        words, each, beside, n = columns
-        words, each = np.frombuffer(b"".join(words), np.int64), np.frombuffer(b"".join(each), np.int16)
+    def choose(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, shapes, each, beside, n = zip(*(row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[1:]))))
+        words, shapes, each = (np.frombuffer(b"".join(x), kind) for x, kind in ((words, np.int64), (shapes, np.int8), (each, np.int16)))
         beside, n = (np.concatenate([from_bytes(x) for x in some]) for some in (beside, n))
-        words, row = np.unique(words, return_inverse=True)
+        words, first, row = np.unique(words, return_index=True, return_inverse=True)
         sums = np.bincount(np.repeat(row, each) * 2 * size + beside, n, len(words) * 2 * size).reshape(-1, 2 * size)
-        value = sums @ gains - sums[:, :size].sum(axis=1, keepdims=True) * growth
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(value.argmax(axis=1).astype(np.int16))], names=["word", "kind"])
+        total = sums[:, :size].sum(axis=1)
+        kind = (sums.astype(np.float32) @ gains - total[:, None].astype(np.float32) * growth).argmax(axis=1)
+        kind = np.where(total < LEAST, classes + 1 + shapes[first], kind)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(kind.astype(np.int16)), pa.array(total.astype(np.int64))], names=["word", "kind", "n"])
 
-    moved = slices.mapInArrow(gather, "bucket long, words binary, each binary, beside binary, n binary").groupBy("bucket").applyInArrow(move, "word long, kind short").toArrow()
-    out = kinds.copy()
-    out[places(known, moved["word"].to_numpy())] = moved["kind"].to_numpy()
-    return out
+    gathered = slices.mapInArrow(gather, "bucket long, words binary, shapes binary, each binary, beside binary, n binary")
+    return gathered.groupBy("bucket").applyInArrow(choose, "word long, kind short, n long")
 
 
-def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 200_000, rounds: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 100_000, rounds: int = 2) -> DataFrame:
     """Log10 probability of every text of `docs` (doc_id, text), learned from the rows where `training` holds.
 
     Words end at white space and are lower-cased (A-Z); each text ends with an end token.
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score
     (add-one word frequencies) and score (this model); one row per row of `docs`.  A null
     text counts as empty: its end token alone.  `exchanged` frequent words are clustered
-    first, and all others that occur twice or more join their classes in `rounds`; the
-    counts of `broadcast` frequent words are sent to the tasks.
+    first; the `broadcast` most frequent words join their classes in `rounds`, and then all
+    others that occur twice or more.
     """
-    slices = stored(numbered(docs.where(training)), "numbered-words")
-    counts = stored(word_counts(slices), "word-counts")
-    once = F.when(F.col("n") < LEAST, F.col("n"))
-    totals = counts.where(F.col("word") != END_HASH).groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.sum(once).alias("held"), F.count(once).alias("rare")).collect()
-    learned = counts.where((F.col("n") >= LEAST) & (F.col("word") != END_HASH)).select("word", "shape", "n").toArrow()
-    ends = sum(row.n for row in counts.where(F.col("word") == END_HASH).collect())
-    n_all, n_distinct = sum(x.n for x in totals) + ends, sum(x.distinct for x in totals) + (ends > 0)
-
-    known, shapes, n = (np.append(learned[x].to_numpy(), value) for x, value in (("word", END_HASH), ("shape", 0), ("n", ends)))
+    spark = docs.sparkSession
+    slices = stored(numbered(docs, training), "numbered-words")
+    learning = slices.where("trained > 0").select("trained", "words", "shapes", "codes")
+    is_end = F.col("word") == END_HASH
+    common = word_counts(learning).where((F.col("n") >= LEAST) | is_end).orderBy(is_end.desc(), F.desc("n"), "word").limit(broadcast + 1).toArrow()
+    if not common.num_rows:  # nothing to learn from
+        common = pa.table({"word": [END_HASH], "shape": [0], "n": [0]})
+    known, shapes, n = (common[x].to_numpy() for x in ("word", "shape", "n"))
     order = np.argsort(known)
+    # The end word comes last among the seeds, and has a class of its own, the last learned one.
+    seeds = np.argsort(order)[np.append(np.arange(1, len(known))[:exchanged], 0)]
     known, shapes, n = known[order], shapes[order], n[order]
-    common = np.lexsort((known, -n))
-    end = int(places(known, np.array([END_HASH]))[0])
-    seeds = np.append(common[:exchanged][common[:exchanged] != end], end)
-    # Units of the exchange: the seeds with the end word last, then shapes; sorted by hash for lookups.
+    # Units of the exchange: the seeds, then shapes; sorted by hash for lookups.
     by_hash = np.argsort(known[seeds])
     fixed = known[seeds][by_hash]
-    of = exchange(unit_bigrams(slices, fixed, by_hash, len(seeds) + SHAPES), len(seeds) - 1, classes)
-    # The end word has a class of its own, the last learned one.
+    of = exchange(unit_bigrams(learning, fixed, by_hash, len(seeds) + SHAPES), len(seeds) - 1, classes)
     size = classes + 1 + SHAPES
     kinds = (classes + 1 + shapes).astype(np.int16)
     kinds[seeds] = of[: len(seeds)]
-    pairs = unit_bigrams(slices, known, kinds, size)
+    # A bucket's counts are held at once, in about 1 kB a word; a word counts once for each slice here.
+    least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(least, (slices.agg(F.sum("distinct")).first()[0] or 0) // 30_000)
+    pairs = unit_bigrams(learning, known, kinds, size)
     for _ in range(rounds if len(known) > len(seeds) else 0):
-        kinds = reassigned(slices, known, kinds, fixed, pairs)
-        pairs = unit_bigrams(slices, known, kinds, size)
-    step = np.log10((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True))
-
-    # Tokens of each class, and distinct words of the classes that unseen words share.
-    held, rare = np.bincount(kinds, n, size), np.zeros(size)
-    for x in totals:
-        held[classes + 1 + x.shape] += x.held or 0
-        rare[classes + 1 + x.shape] = x.rare
+        moved = likeliest(learning, known, kinds, fixed, pairs, False, max(least, len(known) // 10_000)).toArrow()
+        kinds = kinds.copy()
+        kinds[places(known, moved["word"].to_numpy())] = moved["kind"].to_numpy()
+        pairs = unit_bigrams(learning, known, kinds, size)
+    others = stored(likeliest(learning, known, kinds, fixed, pairs, True, buckets), "word-classes")
+
+    # Tokens and distinct words of each class; those of a shape are shared with unseen words.
+    held, distinct = np.bincount(kinds, n, size), np.zeros(size)
+    for x in others.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
+        held[x.kind] += x.n
+        distinct[x.kind] = x.distinct
+    n_all, n_distinct = int(held.sum()), int(distinct.sum() + np.count_nonzero(n))
+    shared = np.arange(size) > classes
+    unseen = DISCOUNT * np.maximum(np.where(shared, distinct, 0), 1)
     # Classes without any tokens leave everything to unseen words.
-    held, unseen = np.maximum(held, 1), DISCOUNT * np.maximum(rare, 1)
-    sent = np.sort(common[:broadcast])
-    model = docs.sparkSession.sparkContext.broadcast(
-        (known, kinds, known[sent], np.log10((n[sent] + 1) / (n_all + n_distinct + 1)), np.log10(np.maximum(n[sent], DISCOUNT) / held[kinds[sent]]), step)
+    held = np.maximum(held, 1)
+    model = spark.sparkContext.broadcast((known, kinds, n))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, words in zip(*batch.columns):
+                words = np.frombuffer(words.as_buffer(), np.int64)
+                place = np.flatnonzero(places(model.value[0], words) < 0)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(place), key.as_py()), place.astype(np.int32), words[place])], names=["slice", "place", "word"])
+
+    def classify(numbers: pa.Table, answers: pa.Table) -> pa.Table:
+        known, kinds, n = model.value
+        row = numbers.to_batches()[0]
+        words, shapes = np.frombuffer(row["words"][0].as_buffer(), np.int64), np.frombuffer(row["shapes"][0].as_buffer(), np.int8)
+        codes, sizes = from_bytes(row["codes"][0].as_buffer()), from_bytes(row["sizes"][0].as_buffer())
+        at, kind = places(known, words), units_of(known, kinds, words, shapes, size).astype(np.int8)
+        seen = np.where(at >= 0, n[at], 0)
+        place = answers["place"].to_numpy()
+        kind[place], seen[place] = answers["kind"].to_numpy(), answers["n"].to_numpy()
+        base = np.log10((seen + 1) / (n_all + n_distinct + 1))
+        own = np.log10(np.where(seen > 0, seen - DISCOUNT * shared[kind], unseen[kind]) / held[kind])
+        first = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(x[codes], first).tobytes() for x in ((seen > 0).astype(np.int64), base, own)]
+        return pa.table([row["trained"], row["ids"], row["sizes"], pa.array([kind[codes].tobytes()]), *(pa.array([x]) for x in sums)], names=["trained", "ids", "sizes", "kinds", "known", "base", "own"])
+
+    answers = slices.select("slice", "words").mapInArrow(ask, "slice long, place int, word long").join(others, "word").select("slice", "place", "kind", "n")
+    classified = slices.drop("distinct").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        classify, "trained long, ids array<long>, sizes binary, kinds binary, known binary, base binary, own binary"
     )
+    classified = stored(classified, "classified-words")
+
+    def learned_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for trained, kinds in zip(*batch.columns):
+                yield np.frombuffer(kinds.as_buffer(), np.int8)[: trained.as_py()]
+
+    pairs = bigrams(classified.where("trained > 0").select("trained", "kinds"), learned_kinds, size)
+    step = np.log10((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, kinds, counted, base, emit, step = model.value
-        key = TaskContext.get().partitionId() << 36
-        for batch in bounded_slices(batches, 2 << 20):
-            codes, words, sizes = with_ends(batch.column(1))
-            shapes, words = shape(words), hashes(words)
-            kind_of, at = units_of(known, kinds, words, shapes, size), places(counted, words)
-            there = at >= 0
-            value = np.where(there, [base[at], emit[at]], 0.0) if len(counted) else np.zeros((2, len(words)))
-            first, kind = np.cumsum(sizes) - sizes, kind_of[codes]
-            before = np.concatenate([kind_of[-1:], kind[:-1]])
-            sums = [np.add.reduceat(x, first) for x in (there[codes].astype(np.int64), value[0][codes], value[1][codes] + step[before, kind])]
-            keys = key + np.arange(len(sizes))
-            key += len(sizes)
-            # One row for each text, dealt out by its key, and one for each of its words still to be looked up.
-            yield rows_of(keys, batch.column(0), keys * 0x9E3779B97F4A7C1, pa.nulls(len(keys), pa.int32()), sizes, *sums)
-            far = np.flatnonzero(~there[codes])
-            pair, times = np.unique(np.repeat(np.arange(len(sizes)), sizes)[far] * len(words) + codes[far], return_counts=True)
-            if len(pair):
-                doc, word = np.divmod(pair, len(words))
-                none = np.zeros(len(pair))
-                yield rows_of(keys[doc], pa.nulls(len(pair), pa.int64()), words[word], kind_of[word].astype(np.int32), times, none.astype(np.int64), none, none)
-
-    def rows_of(*columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=["key", "doc_id", "word", "kind", "times", "known", "base", "score"])
-
-    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "key long, doc_id long, word long, kind int, times long, known long, base double, score double")
-    by_kind = lambda values: F.element_at(F.array(*[F.lit(float(x)) for x in values]), F.col("kind") + 1)
-    seen, summary = F.col("seen").isNotNull(), F.col("kind").isNull()
-    looked_up = lambda value: F.when(summary, F.lit(0.0)).otherwise(F.col("times") * F.log10(value))
-    taken = F.when(F.col("kind") > classes, DISCOUNT).otherwise(0.0)
-    return (
-        parts.join(counts.select("word", F.col("n").alias("seen")), "word", "left")
-        .select(
-            "key", "doc_id", F.when(summary, F.col("times")).alias("n_tokens"),
-            F.when(summary | ~seen, F.col("known")).otherwise(F.col("times")).alias("n_known"),
-            (F.col("base") + looked_up((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(n_all + n_distinct + 1)))).alias("base_score"),
-            (F.col("score") + looked_up(F.coalesce(F.col("seen") - taken, by_kind(unseen)) / by_kind(held))).alias("score"),
-        )
-        .groupBy("key")
-        .agg(F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")])
-        .select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score")
-    )
+        for batch in batches:
+            for ids, sizes, kinds, *sums in zip(*(batch[x] for x in ("ids", "sizes", "kinds", "known", "base", "own"))):
+                sizes, kind = from_bytes(sizes.as_buffer()), np.frombuffer(kinds.as_buffer(), np.int8)
+                seen, base, own = (np.frombuffer(x.as_buffer(), kind_of) for x, kind_of in zip(sums, (np.int64, float, float)))
+                steps = np.add.reduceat(step[np.concatenate([kind[-1:], kind[:-1]]), kind], np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays([ids.values, *(pa.array(x) for x in (sizes.astype(np.int64), seen, base, own + steps))], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = classified.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def class_model_job(spark: SparkSession, folder: str) -> DataFrame:
