@@ -47,9 +47,10 @@ def daily_order_kpis(lines: DataFrame, deliveries: DataFrame, pizza_prices: Data
     revenue = F.col("_line_revenue") * F.col("_delivered_rows")
     return rows.groupBy("order_day").agg(
         F.sum("_pizzas").cast("bigint").alias("pizzas"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(has_delivery, F.col("order_id"))).alias("delivered_orders"),
-        F.count_distinct(F.when(has_cancel, F.col("order_id"))).alias("cancelled_orders"),
+        # There is one row for each day and order.
+        F.count("order_id").alias("orders"),
+        F.count_if(has_delivery & F.col("order_id").isNotNull()).alias("delivered_orders"),
+        F.count_if(has_cancel & F.col("order_id").isNotNull()).alias("cancelled_orders"),
         F.coalesce(F.sum(revenue), F.lit(0)).cast("bigint").alias("revenue"),
     )
 
