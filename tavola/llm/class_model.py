@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import bounded_slices, coded_words, stored, table
+from tavola.llm.common import arrow_batches, bounded_slices, coded_words, stored, table
 
 #: The word that stands for the end of a text; no real word is empty.
 END = ""
@@ -247,15 +247,10 @@ def likeliest(slices: DataFrame, known: np.ndarray, kinds: np.ndarray, fixed: np
     return gathered.groupBy("bucket").applyInArrow(choose, "word long, kind short, n long")
 
 
-def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 100_000, rounds: int = 2) -> DataFrame:
-    """Log10 probability of every text of `docs` (doc_id, text), learned from the rows where `training` holds.
+def classify_texts(docs: DataFrame, training: Column, classes: int, exchanged: int, broadcast: int, rounds: int) -> tuple[DataFrame, np.ndarray, int]:
+    """The texts in slices with the class of every word, log10 probabilities of classes after classes, and the number of training tokens.
 
-    Words end at white space and are lower-cased (A-Z); each text ends with an end token.
-    Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (add-one word frequencies) and score (this model); one row per row of `docs`.  A null
-    text counts as empty: its end token alone.  `exchanged` frequent words are clustered
-    first; the `broadcast` most frequent words join their classes in `rounds`, and then all
-    others that occur twice or more.
+    For the parameters see `score_texts`.  `own` sums each text's probabilities of words within their classes.
     """
     spark = docs.sparkSession
     slices = stored(numbered(docs, training), "numbered-words")
@@ -334,6 +329,21 @@ def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged:
 
     pairs = bigrams(classified.where("trained > 0").select("trained", "kinds"), learned_kinds, size)
     step = np.log10((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True))
+    return classified, step, n_all
+
+
+def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 100_000, rounds: int = 2) -> DataFrame:
+    """Log10 probability of every text of `docs` (doc_id, text), learned from the rows where `training` holds.
+
+    Words end at white space and are lower-cased (A-Z); each text ends with an end token.
+    Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score
+    (add-one word frequencies) and score (this model); one row per row of `docs`.  A null
+    text counts as empty: its end token alone.  `exchanged` frequent words are clustered
+    first; the `broadcast` most frequent words join their classes in `rounds`, and then all
+    others that occur twice or more.
+    """
+    with arrow_batches(docs.sparkSession, 4 << 20):
+        classified, step, n_all = classify_texts(docs, training, classes, exchanged, broadcast, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
