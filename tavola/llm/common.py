@@ -28,10 +28,15 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+#: Write options for tables whose rows take megabytes.  Parquet holds 100 rows before it looks at their size, and its
+#: reader decodes the rows of a group together; with these a task holds about 16 MB, however many rows it has.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 16 << 20}
+
+
+def stored(df: DataFrame, purpose: str, **options: int) -> DataFrame:
     """Write `df` to the shared folder and read it back, so that later steps never recompute it."""
     path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,11 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import bounded_slices, byte_table, coded_words, shared_folder, strings, table
+from tavola.llm.common import LARGE_ROWS, arrow_batches, bounded_slices, byte_table, coded_words, shared_folder, stored, strings, table
 
 #: Words are runs of ASCII letters, digits and any other non-ASCII characters.
 WORD_TABLE = byte_table(bytes(x for x in range(128) if not chr(x).isalnum()))
 SEGMENT_SCHEMA = "segment long, doc_ids array<long>, sizes array<int>, words array<string>, counts array<int>, positions binary"
+#: Text in a segment; a task holds a few of them at once.
+SEGMENT_BYTES = 4 << 20
 #: Positions left free between documents; a phrase and its slack must fit in it.
 GAP = 64
 #: Words of test windows searched at once; larger test sets are searched in several rounds.
@@ -47,7 +49,7 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
     ])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, batch in enumerate(bounded_slices(batches, 8 << 20), TaskContext.get().partitionId() << 32):
+        for segment, batch in enumerate(bounded_slices(batches, SEGMENT_BYTES), TaskContext.get().partitionId() << 32):
             codes, words, sizes = coded_words(batch.column(1), WORD_TABLE)
             places = np.arange(len(codes)) + np.repeat(GAP * np.arange(len(sizes)), sizes)
             order = np.argsort(codes, kind="stable")
@@ -57,7 +59,7 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
             columns = [pa.array([segment]), *lists, pa.array([places[order].astype("<i4").tobytes()])]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.options(**LARGE_ROWS).parquet(path)
     return docs.sparkSession.read.schema(SEGMENT_SCHEMA).parquet(path)
 
 
@@ -170,8 +172,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 13, share
     hit words make up at least `share` of the document.  Documents without words have no
     hits; items without words match nothing.
     """
-    index = build_index(docs, shared_folder(docs.sparkSession, "phrase-index"))
-    found = reduce(DataFrame.unionByName, [search(index, ids, windows) for ids, windows in windows_of(items, width)])
+    with arrow_batches(docs.sparkSession, SEGMENT_BYTES):
+        index = build_index(docs, shared_folder(docs.sparkSession, "phrase-index"))
+        found = stored(reduce(DataFrame.unionByName, [search(index, ids, windows) for ids, windows in windows_of(items, width)]), "phrase-matches")
     in_order = F.array_sort(F.flatten(F.collect_list("matches")), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["end"] - b["end"]))
     start = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end"))
     covered = F.aggregate(

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from uuid import uuid4
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tavola.llm import class_model, line_quality, phrase_index, pieces, quality_rules, repeated_spans, secret_scan, shingle_join, token_planes
 from tavola.llm.chat_targets import prefix_targets, read_targets
@@ -191,3 +194,12 @@ def test_rare_words_get_learned_classes(spark):
     turns = [(i, " ".join(pick(WORDS[:60]) + " " + pick(WORDS[60:]) for _ in range(200))) for i in range(30)]
     scored = by_id(class_model.score_texts(spark.createDataFrame(turns, "doc_id long, text string"), F.col("doc_id") < 20, classes=4, exchanged=12, broadcast=40))
     assert all(scored[i].score > scored[i].base_score + 50 for i in range(30))
+
+
+def test_large_index_rows_are_written_in_small_groups(spark, scratch):
+    """A reader decodes a row group at once, so it may hold few segments however long the file is."""
+    docs = spark.range(8).select(F.col("id").alias("doc_id"), F.repeat(F.concat("id", F.lit(" made up ")), 400_000).alias("text"))
+    path = f"{scratch}/index-{uuid4().hex}"
+    assert phrase_index.build_index(docs.coalesce(1), path).count() >= 8
+    files = [pq.ParquetFile(f"{path}/{name}").metadata for name in os.listdir(path) if name.endswith(".parquet")]
+    assert max(x.row_group(i).total_byte_size for x in files for i in range(x.num_row_groups)) <= 24 << 20
