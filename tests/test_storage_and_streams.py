@@ -182,6 +182,23 @@ def test_a_late_line_corrects_its_alert(spark, scratch):
         order("09:30").write.mode("append").parquet(f"{root}/customer_orders.parquet")
 
 
+def test_rows_that_wait_for_the_other_stream_take_no_memory(spark, scratch):
+    """Lines and deliveries match whichever comes first, and waiting rows are kept in files instead of streaming state."""
+    root = tempfile.mkdtemp(prefix="feeds-", dir=scratch)
+    for orders_in, deliveries_in in (((1, 1), (2,)), ((2,), (1, 1)), ((3,), (3,))):
+        lines = [(str(i), "5", "1", None, None, "2021-01-01 10:00:00") for i in orders_in]
+        inline_table(spark, lines, schemas.CUSTOMER_ORDERS).write.mode("append").parquet(f"{root}/customer_orders.parquet")
+        sent = [(str(i), "7", "2021-01-01 10:45:00", "5km", "9", None) for i in deliveries_in]
+        inline_table(spark, sent, schemas.RUNNER_ORDERS).write.mode("append").parquet(f"{root}/runner_orders.parquet")
+        matched = jobs.stream_order_delivery_match_job(spark, root)
+        alerts = jobs.stream_slow_pickup_alerts_job(spark, root)
+    assert sorted(r.order_id for r in matched.collect()) == [1, 1, 2, 3]
+    assert sorted(r.order_id for r in alerts.collect()) == [1, 2, 3]
+    for job, query in (("order_delivery_match", "matched_deliveries"), ("slow_pickups", "ordered_pickups")):
+        checkpoint = jobs._stream_paths(spark, job, root).checkpoint(query)
+        assert os.path.isdir(f"{checkpoint}/commits") and not os.path.exists(f"{checkpoint}/state")
+
+
 def test_declared_schema_is_enforced(spark, scratch):
     path = os.path.join(tempfile.mkdtemp(prefix="feeds-", dir=scratch), "menu.parquet")
     spark.createDataFrame([("1", "sushi", "10")], "product_id string, product_name string, price string").write.parquet(path)
