@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import arrow_batches, bounded_slices, coded_words, stored, table
+from tavola.llm.common import LARGE_ROWS, arrow_batches, bounded_slices, coded_words, stored, table
 
 #: The word that stands for the end of a text; no real word is empty.
 END = ""
@@ -253,7 +253,7 @@ def classify_texts(docs: DataFrame, training: Column, classes: int, exchanged: i
     For the parameters see `score_texts`.  `own` sums each text's probabilities of words within their classes.
     """
     spark = docs.sparkSession
-    slices = stored(numbered(docs, training), "numbered-words")
+    slices = stored(numbered(docs, training), "numbered-words", **LARGE_ROWS)
     learning = slices.where("trained > 0").select("trained", "words", "shapes", "codes")
     is_end = F.col("word") == END_HASH
     common = word_counts(learning).where((F.col("n") >= LEAST) | is_end).orderBy(is_end.desc(), F.desc("n"), "word").limit(broadcast + 1).toArrow()
@@ -320,7 +320,7 @@ def classify_texts(docs: DataFrame, training: Column, classes: int, exchanged: i
     classified = slices.drop("distinct").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         classify, "trained long, ids array<long>, sizes binary, kinds binary, known binary, base binary, own binary"
     )
-    classified = stored(classified, "classified-words")
+    classified = stored(classified, "classified-words", **LARGE_ROWS)
 
     def learned_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
