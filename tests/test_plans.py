@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tavola import jobs
@@ -36,3 +38,12 @@ def test_scans_are_pruned(spark, small):
     assert "ReadSchema: struct<pizza_id:int,order_time:timestamp_ntz>" in plan
     plan = jobs.promo_points_job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(order_date,2021-01-31)" in plan
+
+
+def test_nightly_delivery_run_deals_tables_by_order_only_once(spark, small, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(jobs, "_publish", lambda spark, store, results: plans.update((name, plan_text(df)) for name, df in results.items()))
+    jobs.delivery_batch_run_job(spark, small)
+    for name in ("orders_max_delivered_size", "orders_change_split", "delivery_speed", "pricing_revenue"):
+        assert not re.search(r"hashpartitioning\(order_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plans[name]), f"{name} shuffles by order again"
+    assert not re.search(r"Exchange hashpartitioning\(coalesce\(pizza_id", plans["ingredient_line_labels"]), "lines are sent to their labels"
