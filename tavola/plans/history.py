@@ -4,7 +4,9 @@ Every answer here needs several feeds per order.  They are not joined one after
 the other: each feed is reduced to the few columns an answer needs, the feeds are
 stacked, and one aggregation per order resolves them.  Its partial step runs before
 the shuffle, so an order that fills a feed costs one row per task, repeated rows
-change nothing, and orders that only some feeds know need no outer joins.
+change nothing, and orders that only some feeds know need no outer joins.  `order_history`
+takes several steps per order in each feed; it deals the feeds out by order first, over as
+many tasks as their rows need, so that a task's memory doesn't grow with the feeds.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.calendar import MICROS_PER_MINUTE, elapsed_micros
+from tavola.operators.layout import dealt_by, tasks_for
 from tavola.operators.ranking import first_by
 from tavola.plans.cleansing import DELIVERIES_CTE, LINES_CTE
 from tavola.plans.orders import delivered
@@ -39,6 +42,8 @@ def order_history(
     Orders known only from a delivery row have no pizzas and no value.  Of several
     delivered rows, the one picked up first counts, then the quickest, then the smallest runner.
     """
+    tasks = tasks_for(lines, dispatch_log, runner_ratings)
+    lines, deliveries, dispatch_log, runner_ratings = (dealt_by(df, "order_id", tasks) for df in (lines, deliveries, dispatch_log, runner_ratings))
     took = ["runner_id", "pickup_time", "duration"]
     order = [x for name in ("pickup_time", "duration", "runner_id") for x in (F.col(name).isNull(), F.col(name))]
     taken = first_by(delivered(deliveries), ["order_id"], order, took).withColumn("delivered", F.lit(True))

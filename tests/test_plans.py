@@ -47,3 +47,13 @@ def test_nightly_delivery_run_deals_tables_by_order_only_once(spark, small, monk
     for name in ("orders_max_delivered_size", "orders_change_split", "delivery_speed", "pricing_revenue"):
         assert not re.search(r"hashpartitioning\(order_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plans[name]), f"{name} shuffles by order again"
     assert not re.search(r"Exchange hashpartitioning\(coalesce\(pizza_id", plans["ingredient_line_labels"]), "lines are sent to their labels"
+
+
+@pytest.mark.parametrize("name", ["promise_time_table"])
+def test_number_of_tasks_follows_the_number_of_rows(spark, small, monkeypatch, name):
+    found = []
+    for rows in (100, 50):
+        monkeypatch.setattr("tavola.operators.layout.ROWS_A_TASK", rows, raising=False)
+        plan = plan_text(getattr(jobs, f"{name}_job")(spark, small))
+        found.append(max(int(n) for n in re.findall(r"Exchange hashpartitioning\(order_id#\d+L, (\d+)\)", plan)))
+    assert found[0] > 8 and found[1] >= 2 * found[0] - 1
