@@ -49,7 +49,7 @@ def test_nightly_delivery_run_deals_tables_by_order_only_once(spark, small, monk
     assert not re.search(r"Exchange hashpartitioning\(coalesce\(pizza_id", plans["ingredient_line_labels"]), "lines are sent to their labels"
 
 
-@pytest.mark.parametrize("name", ["usual_orders", "promise_time_table"])
+@pytest.mark.parametrize("name", ["order_receipts", "usual_orders", "promise_time_table"])
 def test_number_of_tasks_follows_the_number_of_rows(spark, small, monkeypatch, name):
     found = []
     for rows in (100, 50):
