@@ -26,16 +26,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
+def without(docs: DataFrame, left_out: DataFrame) -> DataFrame:
+    """`docs` but for those with a doc_id of `left_out`, which is written out first, so that Spark knows how few they are."""
+    ids = stored(left_out.select("doc_id").distinct(), "left-out")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates; repeated rows of it are dropped too."""
-    copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return without(docs, near_duplicates(docs).where("component_id != doc_id")).dropDuplicates(["doc_id", "text"])
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    found = find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

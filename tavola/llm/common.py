@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 import numpy as np
@@ -23,9 +25,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: New folders of the innermost running `keeps_only_result` operator.
+NAMED: ContextVar[list[str] | None] = ContextVar("named", default=None)
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the checkpoint folder that the driver and all executors share."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    if (named := NAMED.get()) is not None:
+        named.append(path)
+    return path
 
 
 #: Write options for tables whose rows take megabytes.  Parquet holds 100 rows before it looks at their size, and its
@@ -40,18 +49,47 @@ def stored(df: DataFrame, purpose: str, **options: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """An operator on a DataFrame whose result is stored, and whose other files go as soon as they aren't needed.
+
+    Tables that it stored on the way are removed at its end, and the shuffle files of each query after that query.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        spark, named = docs.sparkSession, []
+        token = NAMED.set(named)
+        try:
+            with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+                try:
+                    result = operator(docs, *args, **options)
+                finally:
+                    NAMED.reset(token)
+                return stored(result, operator.__name__.replace("_", "-"))
+        finally:
+            for path in named:
+                folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return run
+
+
 @contextmanager
-def arrow_batches(spark: SparkSession, size: int) -> Iterator[None]:
-    """Queries run inside send rows to Python in batches of about `size` bytes; for tables with large rows."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Queries run inside have the session setting `name` at `value`."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, str(size))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def arrow_batches(spark: SparkSession, size: int):
+    """Queries run inside send rows to Python in batches of about `size` bytes; for tables with large rows."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def lower_ascii(text):
     """Column `text` with A-Z in lower case and every other character as it was."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import LARGE_ROWS, arrow_batches, bounded_slices, byte_table, coded_words, shared_folder, stored, strings, table
+from tavola.llm.common import LARGE_ROWS, arrow_batches, bounded_slices, byte_table, coded_words, keeps_only_result, shared_folder, stored, strings, table
 
 #: Words are runs of ASCII letters, digits and any other non-ASCII characters.
 WORD_TABLE = byte_table(bytes(x for x in range(128) if not chr(x).isalnum()))
@@ -163,6 +163,7 @@ def search(index: DataFrame, ids: list[int], windows: list[list[str]], slack: in
     return index.mapInArrow(intersect, "segment long, row int, doc_id long, n_words int, matches array<struct<item_id:long,start:int,end:int>>")
 
 
+@keeps_only_result
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 13, share: float = 0.05) -> DataFrame:
     """Benchmark passages in `docs` (doc_id, text): one row per document row.
 

@@ -172,13 +172,15 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model)
         for batch in bounded_slices(batches, 4 << 20):
-            texts, own = batch.column(1).to_pylist(), codec(model)
+            texts = batch.column(1).to_pylist()
             found = own.encode(texts)
             restored = [own.decode(ids.tolist()) == (text or "") for ids, text in zip(found, texts)]
             sizes = np.array([len(ids) for ids in found])
             ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(sizes, pa.int32()), pa.array(restored)], names=["doc_id", "ids", "n_ids", "restored"])
+        own.known = {}  # the process outlives its task, and may wait beside others that need the memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, n_ids int, restored boolean")
 

@@ -147,7 +147,8 @@ def mask_secrets(docs: DataFrame, rate: float = 0.01, mask: str = "[secret]") ->
     """
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     hits = find_secrets(keyed.select(F.col("__key").alias("doc_id"), "text"), rate).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    joined = keyed.join(hits.withColumnRenamed("doc_id", "__key").withColumnRenamed("spans", "__spans"), "__key", "left")
+    hits = stored(hits.select(F.col("doc_id").alias("__key"), F.col("spans").alias("__spans")), "secrets")  # so that Spark knows how few they are
+    joined = keyed.join(hits, "__key", "left")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def replace(a, x):

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import bounded_slices, coded_words, stored, table
+from tavola.llm.common import bounded_slices, coded_words, keeps_only_result, stored, table
 from tavola.llm.components import components
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -156,6 +156,15 @@ def main_hubs(cells: DataFrame) -> DataFrame:
     return each.groupBy("column").agg(F.max_by("hub", F.struct("followers", "hub")).alias("main"), F.max("followers").alias("followers"), F.count("*").alias("hubs"))
 
 
+def shared_columns(sets: DataFrame) -> DataFrame:
+    """The prefix columns of each set that another set has too: key, column."""
+    cells = sets.select("key", F.explode("prefix").alias("column"))
+    ends = cells.groupBy("column").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+    # Most columns have one set only.  The others are written out first, so that Spark knows how few they are.
+    return cells.join(stored(ends.where("least != most").select("column"), "shared-columns"), "column", "left_semi").distinct()
+
+
+@keeps_only_result
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of near-duplicate texts in `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -186,21 +195,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     hub_pairs = met.join(hubs, ["i", "value"]).where("a != key").select("a", F.col("key").alias("b")).distinct()
     near_hub = stored(hub_distances(docs, sets, hub_pairs, percent, width), "near-hubs")
     # Sets that missed the hub of most others in one of their columns are compared with it too.
-    cells = sets.where("n > 0").dropDuplicates(["key"]).join(followed_hubs(near_hub), "key", "left")
-    cells = cells.select("key", F.coalesce("hub", "key").alias("hub"), F.explode("prefix").alias("column"))
+    shared = stored(shared_columns(sets), "shared-cells")
+    cells = shared.join(followed_hubs(near_hub), "key", "left").select("key", F.coalesce("hub", "key").alias("hub"), "column")
     missed = cells.join(main_hubs(cells).where(F.col("followers") >= CROWDED), "column").where("hub != main").select(F.col("main").alias("a"), F.col("key").alias("b"))
     missed = missed.distinct().join(near_hub, ["a", "b"], "left_anti")
     near_hub = near_hub.unionByName(stored(hub_distances(docs, sets, missed, percent, width), "missed-hubs"))
     hub_links = near_hub.where("linked").select("a", "b")
     groups = components(hub_links)
-    nodes = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    nodes = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
     nodes = nodes.join(groups, "key", "left").join(followed_hubs(near_hub), "key", "left").select(
-        "key", "n", "prefix", "differ", F.coalesce("component", "key").alias("component"), F.coalesce("hub", "key").alias("hub")
+        "key", "n", "differ", F.coalesce("component", "key").alias("component"), F.coalesce("hub", "key").alias("hub")
     )
     nodes = stored(nodes, "nodes")
 
     # The product over prefix columns.  In each, followers of its commonest hub meet the others but not each other.
-    cells = nodes.select("key", "n", "component", "hub", F.explode("prefix").alias("column"))
+    cells = shared.join(nodes.select("key", "n", "component", "hub"), "key")
     cells = cells.join(main_hubs(cells).where("hubs > 1").select("column", "main"), "column")
     # One less the similarity is a distance: two sets can't be nearer to each other than their distances from a hub differ.
     to_main = near_hub.select(F.col("a").alias("main"), F.col("b").alias("key"), "share")

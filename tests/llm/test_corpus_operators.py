@@ -154,6 +154,14 @@ def test_near_duplicates_and_phrases(spark, docs, none, texts):
     assert phrase_index.find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_only_results_stay_in_the_shared_folder(spark, docs, scratch):
+    there = lambda: set(os.listdir(f"{scratch}/checkpoints"))
+    before = there()
+    found, hits = shingle_join.near_duplicates(docs), phrase_index.find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text"))
+    assert sorted(name.rpartition("-")[0] for name in there() - before) == ["find-contamination", "near-duplicates"]
+    assert found.count() == hits.count() == docs.count()
+
+
 def test_near_duplicates_of_different_size_and_hub(spark):
     # The first text lies inside the second; of their two common prefix words, each text's own hub leads in one.
     texts = [
