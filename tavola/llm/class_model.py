@@ -10,12 +10,14 @@ the class.
 
 The texts are turned into numbers once, in slices, and words are known by 64-bit hashes.
 Classes and counts are sent to the tasks for a fixed number of frequent words; all others
-stay in a table, and each slice gets those of its own words from a join.
+stay in a table, and each slice gets those of its own words from a join.  A part of the
+slices is joined at a time, as the join shuffles them whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.common import LARGE_ROWS, arrow_batches, bounded_slices, coded_words, stored, table
+from tavola.llm.common import LARGE_ROWS, arrow_batches, bounded_slices, coded_words, keeps_only_result, stored, table
 
 #: The word that stands for the end of a text; no real word is empty.
 END = ""
@@ -35,6 +37,8 @@ SHAPES = 6
 LEAST = 2
 #: Taken off the count of every word in a class of a shape and given to the unseen words of that class.
 DISCOUNT = 0.5
+#: Slices get the classes of their words in so many shares; the shuffle files of one are gone before the next begins.
+SHARES = 4
 
 
 def shape(words: pa.Array) -> np.ndarray:
@@ -316,11 +320,18 @@ def classify_texts(docs: DataFrame, training: Column, classes: int, exchanged: i
         sums = [np.add.reduceat(x[codes], first).tobytes() for x in ((seen > 0).astype(np.int64), base, own)]
         return pa.table([row["trained"], row["ids"], row["sizes"], pa.array([kind[codes].tobytes()]), *(pa.array([x]) for x in sums)], names=["trained", "ids", "sizes", "kinds", "known", "base", "own"])
 
-    answers = slices.select("slice", "words").mapInArrow(ask, "slice long, place int, word long").join(others, "word").select("slice", "place", "kind", "n")
-    classified = slices.drop("distinct").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
-        classify, "trained long, ids array<long>, sizes binary, kinds binary, known binary, base binary, own binary"
-    )
-    classified = stored(classified, "classified-words", **LARGE_ROWS)
+    def classified_share(some: DataFrame) -> DataFrame:
+        answers = some.select("slice", "words").mapInArrow(ask, "slice long, place int, word long").join(others, "word").select("slice", "place", "kind", "n")
+        classified = some.drop("distinct").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+            classify, "trained long, ids array<long>, sizes binary, kinds binary, known binary, base binary, own binary"
+        )
+        return stored(classified, "classified-words", **LARGE_ROWS)
+
+    # Slices are stored in the order of their ids, so a share is a range of ids and skips the files of the others.
+    cuts, last = slices.agg(F.percentile_approx("slice", [x / SHARES for x in range(1, SHARES)]), F.max("slice")).first()
+    ends = sorted({*cuts, last}) if cuts else [0]
+    shares = [slices.where((F.col("slice") > low) & (F.col("slice") <= high)) for low, high in zip([-1, *ends], ends)]
+    classified = reduce(DataFrame.union, map(classified_share, shares))
 
     def learned_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -332,6 +343,7 @@ def classify_texts(docs: DataFrame, training: Column, classes: int, exchanged: i
     return classified, step, n_all
 
 
+@keeps_only_result
 def score_texts(docs: DataFrame, training: Column, classes: int = 40, exchanged: int = 1000, broadcast: int = 100_000, rounds: int = 2) -> DataFrame:
     """Log10 probability of every text of `docs` (doc_id, text), learned from the rows where `training` holds.
 

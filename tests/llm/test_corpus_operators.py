@@ -204,6 +204,19 @@ def test_rare_words_get_learned_classes(spark):
     assert all(scored[i].score > scored[i].base_score + 50 for i in range(30))
 
 
+def test_class_model_keeps_only_scores_however_texts_are_dealt_out(spark, docs, scratch):
+    from pyspark.sql import functions as F
+
+    there = lambda: set(os.listdir(f"{scratch}/checkpoints"))
+    before = there()
+    # One slice of all texts, and many that get their classes in several shares.
+    one, many = (class_model.score_texts(x, F.col("doc_id") != 9, classes=4, exchanged=50, broadcast=60) for x in (docs.coalesce(1), docs.repartition(9)))
+    assert sorted(name.rpartition("-")[0] for name in there() - before) == ["score-texts", "score-texts"]
+    one, many = (sorted(map(tuple, x.collect())) for x in (one, many))
+    assert len(one) == len(many) == docs.count()
+    assert all(a == pytest.approx(b, rel=1e-9) for a, b in zip(one, many))
+
+
 def test_large_index_rows_are_written_in_small_groups(spark, scratch):
     """A reader decodes a row group at once, so it may hold few segments however long the file is."""
     docs = spark.range(8).select(F.col("id").alias("doc_id"), F.repeat(F.concat("id", F.lit(" made up ")), 400_000).alias("text"))
